@@ -138,7 +138,7 @@ def drop_isolated_lines(lines: DataFrame, max_words: int = 9) -> DataFrame:
 
 def join_lines(lines: DataFrame) -> DataFrame:
     """Lines back into block text, in ``line_no`` order, joined by LF."""
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return lines.groupBy(*BLOCK_KEY).agg(
         F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("text")
     )
@@ -170,7 +170,7 @@ def assemble_documents(blocks: DataFrame, docs: DataFrame) -> DataFrame:
     Every row of ``docs`` is kept; one without such blocks gets ''. Output
     ``(doc_id, filename, text)``.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("block_no", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct("block_no", "text")))
     joined = (
         blocks.filter(F.col("text") != "")
         .groupBy("doc_id")
