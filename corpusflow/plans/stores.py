@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import corpus as P
 from corpusflow.plans import matrix as M
-from corpusflow.plans.common import listed_files
+from corpusflow.plans.common import DECODED_FILES_SQL, listed_files
 from corpusflow.session import work_dir
 from corpusflow.sources import stores as ST
 from corpusflow.sources.files import decode_documents
@@ -97,3 +97,56 @@ def write_stats_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     ST.write_stats_csv(stats, target)
     return ST.read_stats_csv(spark, target)
 
+
+
+# --- DuckDB restatements ------------------------------------------------------
+
+_LISTED_SQL = """
+SELECT DISTINCT file_id, folder, filename, content, size_bytes, ingested_at
+FROM transcript_files
+WHERE filename LIKE '%.txt' AND NOT contains(filename, '/')"""
+
+SCAN_TEXT_FOLDER_SQL = f"""
+SELECT file_id, folder, filename, content, size_bytes FROM ({_LISTED_SQL})"""
+
+DECODE_DOCUMENTS_SKIP_SQL = (
+    "WITH" + DECODED_FILES_SQL + "\nSELECT file_id, folder, filename, text FROM decoded"
+)
+
+WRITE_TEXT_FOLDER_SQL = (
+    "WITH"
+    + DECODED_FILES_SQL
+    + """
+SELECT filename, text FROM (
+    SELECT filename, text,
+           row_number() OVER (PARTITION BY filename ORDER BY ingested_at DESC, file_id DESC) AS rn
+    FROM decoded
+) WHERE rn = 1"""
+)
+
+WRITE_METADATA_SQL = """
+SELECT text, CASE WHEN starts_with(filename, 'UK_') THEN 'UK' ELSE 'US' END AS country, filename,
+       CAST(row_number() OVER (ORDER BY filename, doc_id) - 1 AS BIGINT) AS row_index
+FROM base_corpus
+WHERE starts_with(filename, 'UK_') OR starts_with(filename, 'US_')"""
+
+MATRIX_STORE_SQL = """
+SELECT DISTINCT doc_id, term_id, weight,
+       CAST((SELECT count(*) FROM matrix_docs) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM vocabulary) AS BIGINT) AS n_cols
+FROM term_weights"""
+
+LABEL_STORE_SQL = """
+SELECT doc_id, label,
+       CAST(CASE WHEN label = 'UK' THEN 0 WHEN label = 'US' THEN 1 END AS INTEGER) AS label_id
+FROM matrix_docs"""
+
+WRITE_VOCABULARY_SQL = "SELECT CAST(term_id AS BIGINT) AS line_no, term FROM vocabulary"
+
+WRITE_STATS_SQL = """
+WITH c AS (SELECT count(*) AS nnz FROM (SELECT DISTINCT doc_id, term_id FROM term_weights WHERE weight <> 0)),
+d AS (SELECT count(*) AS n FROM matrix_docs),
+v AS (SELECT count(*) AS f FROM vocabulary)
+SELECT 'bm25' AS matrix_name, CAST(d.n AS BIGINT) AS num_documents, CAST(v.f AS BIGINT) AS num_features,
+       100.0 * (1 - c.nnz / (d.n * v.f)) AS sparsity, CAST(c.nnz AS BIGINT) AS non_zero_elements
+FROM c, d, v"""

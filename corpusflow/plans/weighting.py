@@ -230,3 +230,7 @@ SELECT 'bm25' AS matrix_name,
        100.0 * (1 - (SELECT count(*) FROM term_weights WHERE weight <> 0)
                / ((SELECT count(*) FROM matrix_docs) * (SELECT count(*) FROM vocabulary))) AS sparsity,
        CAST((SELECT count(*) FROM term_weights WHERE weight <> 0) AS BIGINT) AS non_zero_elements"""
+
+# The shared corpus, count and vocabulary steps, for SQL restatements of
+# whole-matrix jobs.
+VOCABULARY_SQL = _VOCAB_SQL

@@ -15,25 +15,34 @@ from pyspark.sql.types import StructField, StructType, LongType, StringType
 
 # CSV options that keep text byte for byte: quote with '"', escape quotes by
 # doubling, keep leading and trailing white space, allow multi-line values.
-CSV_OPTIONS = {
+# The writer quotes an empty string, so it reads back as '' and not null.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+}
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": None,
     "emptyValue": "",
+    # Only a field that is exactly NUL reads as null, so '' stays ''.
+    "nullValue": "\u0000",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
 
-def _csv_options(writer):
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            writer = writer.option(key, value)
-    return writer
+def _options(io, options):
+    for key, value in options.items():
+        io = io.option(key, value)
+    return io
 
 
 def write_text_folder(docs: DataFrame, path: str, name_col: str = "filename",
@@ -59,24 +68,36 @@ def write_text_folder(docs: DataFrame, path: str, name_col: str = "filename",
     docs.select(name_col, text_col).foreachPartition(write_partition)
 
 
-def read_text_folder(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """``(filename, text)`` for every file directly in ``path``, byte-exact."""
-    raw = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(path)
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``(filename, text)`` for every file directly in ``path``, byte-exact.
+
+    Spark's file sources skip empty files and names starting with '_' or
+    '.', so the folder is listed by name and the files are read inside tasks
+    (one Arrow batch of names per task) instead.
+    """
+    names = sorted(
+        n for n in os.listdir(path)
+        if os.path.isfile(os.path.join(path, n)) and not n.endswith(".part")
     )
-    return raw.select(
-        F.regexp_extract(F.col("path"), r"([^/]*)\z", 1).alias("_encoded"),
-        F.col("content").cast("string").alias("text"),
-    ).select(F.url_decode("_encoded").alias("filename"), "text")
+    listing = spark.createDataFrame([(n,) for n in names], "filename string")
+    n_parts = max(1, min(len(names) // 256 + 1, spark.sparkContext.defaultParallelism * 4))
+
+    def read(batches):
+        for batch in batches:
+            texts = []
+            for name in batch["filename"]:
+                with open(os.path.join(path, name), "rb") as handle:
+                    texts.append(handle.read().decode("utf-8"))
+            yield batch.assign(text=texts)
+
+    return listing.repartition(n_parts).mapInPandas(read, "filename string, text string")
 
 
 def write_metadata_csv(docs: DataFrame, path: str) -> None:
     """CSV with header ``text,country,filename,row_index``; text kept whole."""
-    _csv_options(
-        docs.select("text", "country", "filename", "row_index").write.mode("errorifexists")
+    _options(
+        docs.select("text", "country", "filename", "row_index").write.mode("errorifexists"),
+        CSV_WRITE_OPTIONS,
     ).csv(path)
 
 
@@ -91,7 +112,7 @@ METADATA_SCHEMA = StructType(
 
 
 def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_options(spark.read.schema(METADATA_SCHEMA)).csv(path)
+    return _options(spark.read.schema(METADATA_SCHEMA), CSV_READ_OPTIONS).csv(path)
 
 
 def save_matrix(cells: DataFrame, n_rows: int, n_cols: int, path: str) -> None:
@@ -142,11 +163,11 @@ STATS_SCHEMA = (
 
 
 def write_stats_csv(stats: DataFrame, path: str) -> None:
-    _csv_options(stats.coalesce(1).write.mode("errorifexists")).csv(path)
+    _options(stats.coalesce(1).write.mode("errorifexists"), CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_options(spark.read.schema(STATS_SCHEMA)).csv(path)
+    return _options(spark.read.schema(STATS_SCHEMA), CSV_READ_OPTIONS).csv(path)
 
 
 def latest_per_name(docs: DataFrame, name_col: str = "filename") -> DataFrame:

@@ -20,16 +20,24 @@ from corpusflow.operators import transcripts as C
 from corpusflow.operators.corpus import latest_per_key
 from corpusflow.session import work_dir
 from corpusflow.sources.files import decode_documents, matches_glob
-from corpusflow.sources.tables import TRANSCRIPT_FILES, table_path
+from corpusflow.sources.tables import TRANSCRIPT_FILES
 
 CORPUS_COLUMNS = ["filename", "folder", "file_id", "text", "ingested_at"]
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The delivery table's Parquet files read as a stream."""
-    schema = spark.read.parquet(source_dir).schema
+def delivery_stream(
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Parquet files of deliveries arriving in ``source_dir`` read as a stream.
+
+    ``file_glob`` picks the delivery files among others in the folder; each
+    trigger takes at most ``max_files_per_trigger`` new files.
+    """
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     return (
         spark.readStream.schema(schema)
+        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
@@ -76,6 +84,7 @@ def run_ingest(
     table_dir: str,
     checkpoint: str,
     transform=decoded_batch,
+    file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
 ) -> None:
     """Processes everything available in the stream, then stops."""
@@ -84,7 +93,7 @@ def run_ingest(
         merge_latest(spark, transform(batch), table_dir, batch_id)
 
     query = (
-        delivery_stream(spark, source_dir, max_files_per_trigger)
+        delivery_stream(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -100,9 +109,9 @@ def ingest_transcript_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     restart) and the final table is returned.
     """
     out = work_dir(spark, "ingest-stream")
-    source = table_path(tables_dir, TRANSCRIPT_FILES)
-    run_ingest(spark, source, f"{out}/corpus", f"{out}/checkpoint")
-    run_ingest(spark, source, f"{out}/corpus", f"{out}/checkpoint")
+    glob = f"{TRANSCRIPT_FILES}.parquet"
+    run_ingest(spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", file_glob=glob)
+    run_ingest(spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", file_glob=glob)
     return read_latest(spark, f"{out}/corpus")
 
 
@@ -124,6 +133,8 @@ def cleaned_batch(batch: DataFrame) -> DataFrame:
 def stream_clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """US transcripts cleaned as they arrive; the latest cleaned version per name."""
     out = work_dir(spark, "clean-stream")
-    source = table_path(tables_dir, TRANSCRIPT_FILES)
-    run_ingest(spark, source, f"{out}/corpus", f"{out}/checkpoint", transform=cleaned_batch)
+    glob = f"{TRANSCRIPT_FILES}.parquet"
+    run_ingest(
+        spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", cleaned_batch, file_glob=glob
+    )
     return read_latest(spark, f"{out}/corpus")
