@@ -136,9 +136,11 @@ def test_project_svd_laws(spark, sf001):
     assert (xy[:, 0] * xy[:, 1]).sum() == pytest.approx(0.0, abs=1e-6 * s[0] ** 2)
 
 
-def test_tsne_affinities_sum_to_one(spark, sf001):
+def test_tsne_affinities_sum_to_one_half(spark, sf001):
+    # Every row's conditional distribution sums to 1, so the N rows sum to N;
+    # split over unordered pairs and divided by 2N, that is one half.
     rows = PX.tsne_affinities(spark, sf001).collect()
-    assert sum(r[2] for r in rows) == pytest.approx(1.0, rel=1e-9)
+    assert sum(r[2] for r in rows) == pytest.approx(0.5, rel=1e-9)
     assert all(r[0] < r[1] and r[2] > 0 for r in rows)
 
 
