@@ -35,24 +35,23 @@ def remove_stopwords(tokens: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:
 def term_count_rows(tokens: DataFrame) -> DataFrame:
     """``(doc_id, counts)``: one row per document, its terms and their counts.
 
-    Counts come from sorting the document's tokens and measuring runs of
-    equal tokens, all inside the row, so no exchange is needed. The sorted
-    array and the run starts are separate projections, so each is computed
-    once per row rather than inside the lambdas. Every document keeps its
-    row, even with no terms, so this table also gives N.
+    Tokens are exploded and counted per ``(doc_id, term)``; the count is a
+    partial aggregate, so repeated tokens collapse map-side before the
+    exchange and a very long document costs linear work. Counts are then
+    gathered back per document. Every document keeps its row, even with no
+    terms, so this table also gives N.
     """
-    starts = (
-        "filter(sequence(0, greatest(size(_sorted) - 1, 0)), "
-        "i -> i < size(_sorted) AND (i = 0 OR get(_sorted, i) != get(_sorted, i - 1)))"
+    counted = (
+        tokens.select("doc_id", F.explode("tokens").alias("term"))
+        .groupBy("doc_id", "term")
+        .agg(F.count(F.lit(1)).alias("tf"))
     )
-    runs = (
-        "transform(_starts, (p, j) -> named_struct('term', get(_sorted, p), "
-        "'tf', CAST(coalesce(get(_starts, j + 1), size(_sorted)) - p AS BIGINT)))"
+    per_doc = counted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("term", "tf")).alias("_counts")
     )
-    return (
-        tokens.select("doc_id", F.sort_array("tokens").alias("_sorted"))
-        .select("doc_id", "_sorted", F.expr(starts).alias("_starts"))
-        .select("doc_id", F.expr(runs).alias("counts"))
+    empty = F.array().cast("array<struct<term:string,tf:bigint>>")
+    return tokens.select("doc_id").join(per_doc, "doc_id", "left").select(
+        "doc_id", F.coalesce("_counts", empty).alias("counts")
     )
 
 
