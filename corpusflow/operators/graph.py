@@ -48,6 +48,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: no node
+    is both a smaller and a larger end of an edge, and every larger end has
+    exactly one edge."""
+    ends = e.select(F.col("u").alias("n"), F.lit(1).alias("cu"), F.lit(0).alias("cv")).unionByName(
+        e.select(F.col("v").alias("n"), F.lit(0).alias("cu"), F.lit(1).alias("cv"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("cu").alias("cu"), F.sum("cv").alias("cv"))
+    bad = per_node.filter(((F.col("cu") > 0) & (F.col("cv") > 0)) | (F.col("cv") > 1))
+    return bad.isEmpty()
+
+
 def connected_components(
     edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 100
 ) -> DataFrame:
@@ -60,11 +72,9 @@ def connected_components(
     """
     e = _oriented(edges, a, b).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if not changed:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.select("u").distinct()

@@ -65,3 +65,10 @@ def test_spanning_forest_breaks_ties_consistently(spark):
     forest = G.minimum_spanning_forest(edges).collect()
     assert len(forest) == 3
     assert sum(r[2] for r in forest) == pytest.approx(3.0)
+
+
+def test_connected_components_of_two_centres_sharing_a_leaf(spark):
+    # 1-3 and 2-3 look like two stars until 3 is seen to have two centres.
+    edges = spark.createDataFrame([(1, 3), (2, 3), (7, 9), (8, 9)], "a long, b long")
+    got = dict(G.connected_components(edges).collect())
+    assert got == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 7}
