@@ -138,3 +138,18 @@ def stream_clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", cleaned_batch, file_glob=glob
     )
     return read_latest(spark, f"{out}/corpus")
+
+
+# --- DuckDB restatement --------------------------------------------------------
+
+INGEST_TRANSCRIPT_STREAM_SQL = """
+WITH decoded AS (
+    SELECT DISTINCT file_id, folder, filename, ingested_at,
+           regexp_replace(try(decode(content)), '\\r\\n?', chr(10), 'g') AS text
+    FROM transcript_files
+    WHERE filename LIKE '%.txt' AND NOT contains(filename, '/') AND try(decode(content)) IS NOT NULL
+)
+SELECT filename, folder, file_id, text, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY filename ORDER BY ingested_at DESC, file_id DESC) AS rn
+    FROM decoded
+) WHERE rn = 1"""
