@@ -154,3 +154,45 @@ def test_evaluation_runs_cover_every_run(spark, sf001):
     scored = PX.evaluate_cluster_runs(spark, sf001)
     assert {r[0] for r in scored.select("run_id").collect()} == runs
     assert scored.filter(F.col("accuracy") > 1).count() == 0
+
+
+def brute_tsne(x, docs, perplexity=30.0):
+    n = len(docs)
+    k = min(n - 1, int(3 * perplexity + 1))
+    sq = (x * x).sum(axis=1)
+    d = np.maximum(sq[:, None] + sq[None, :] - 2 * x @ x.T, 0.0)
+    cond = np.zeros((n, n))
+    for i in range(n):
+        order = sorted((d[i, j], docs[j], j) for j in range(n) if j != i)[:k]
+        dist = np.array([o[0] for o in order]) - order[0][0]
+        lo, hi = -60.0, 60.0
+        for _ in range(200):
+            beta = np.exp((lo + hi) / 2)
+            w = np.exp(-beta * dist)
+            h = np.log(w.sum()) + beta * (w * dist).sum() / w.sum()
+            lo, hi = ((lo + hi) / 2, hi) if h > np.log(perplexity) else (lo, (lo + hi) / 2)
+        w = np.exp(-np.exp((lo + hi) / 2) * dist)
+        if k >= perplexity:
+            p = w / w.sum()
+            assert 2 ** (-(p * np.log2(np.where(p > 0, p, 1))).sum()) == pytest.approx(perplexity, rel=1e-5)
+        for (_, _, j), v in zip(order, w / w.sum()):
+            cond[i, j] = v
+    sym = (cond + cond.T) / (2 * n)
+    return {
+        (docs[i], docs[j]): sym[i, j]
+        for i in range(n)
+        for j in range(i + 1, n)
+        if sym[i, j] > 0
+    }
+
+
+def test_tsne_affinities_match_brute_force_at_larger_scale(spark):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    docs, x = dense_matrix(spark, folder)
+    want = brute_tsne(x, docs)
+    got = {(r[0], r[1]): r[2] for r in PX.tsne_affinities(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, rel=1e-4)
