@@ -196,3 +196,48 @@ def test_tsne_affinities_match_brute_force_at_larger_scale(spark):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value, rel=1e-4)
+
+
+def brute_umap(x, docs, k=15):
+    n = len(docs)
+    norms = np.linalg.norm(x, axis=1)
+    unit = np.divide(x, norms[:, None], out=np.zeros_like(x), where=norms[:, None] > 0)
+    d = 1.0 - unit @ unit.T
+    zero = norms == 0
+    d[zero, :] = 1.0
+    d[:, zero] = 1.0
+    w = np.zeros((n, n))
+    target = np.log2(k)
+    for i in range(n):
+        order = sorted((d[i, j], docs[j], j) for j in range(n) if j != i)[: k - 1]
+        dist = np.array([o[0] for o in order])
+        positive = dist[dist > 0]
+        rho = positive.min() if len(positive) else 0.0
+        gap = np.maximum(0.0, dist - rho)
+        lo, hi = -60.0, 60.0
+        for _ in range(200):
+            mid = (lo + hi) / 2
+            s = np.exp(-gap / np.exp(mid)).sum()
+            lo, hi = (lo, mid) if s > target else (mid, hi)
+        sigma = np.exp((lo + hi) / 2)
+        for (_, _, j), v in zip(order, np.exp(-gap / sigma)):
+            w[i, j] = v
+    merged = w + w.T - w * w.T
+    return {
+        (docs[i], docs[j]): merged[i, j]
+        for i in range(n)
+        for j in range(i + 1, n)
+        if w[i, j] > 0 or w[j, i] > 0
+    }
+
+
+def test_umap_graph_matches_brute_force_at_larger_scale(spark):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    docs, x = dense_matrix(spark, folder)
+    want = brute_umap(x, docs)
+    got = {(r[0], r[1]): r[2] for r in PX.umap_fuzzy_graph(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, rel=1e-4, abs=1e-12)
