@@ -2,13 +2,14 @@
 
 Deliveries arrive as a stream of rows ``(file_id, folder, filename, content,
 size_bytes, ingested_at)``. Each micro-batch is filtered, decoded,
-deduplicated and merged into a Parquet corpus table keyed by file name with
-``foreachBatch``. The merge keeps, per name, the version with the greatest
-``(ingested_at, file_id)``, so a repeated row changes nothing and a late row
-never replaces a newer version: the final table is the same for any split
-into batches and for any stop and restart. The streaming checkpoint records
-which input files were committed, so a restart neither loses nor repeats a
-batch; a batch replayed after a crash rewrites the same table version.
+deduplicated and appended with ``foreachBatch`` to a Parquet corpus table
+as its own delta. Readers keep, per name, the version with the greatest
+``(ingested_at, file_id)`` over all deltas, so a repeated row changes
+nothing and a late row never replaces a newer version: the final table is
+the same for any split into batches and for any stop and restart. The
+streaming checkpoint records which input files were committed, so a restart
+neither loses nor repeats a batch; a batch replayed after a crash rewrites
+its own delta.
 """
 
 from __future__ import annotations
@@ -49,33 +50,30 @@ def decoded_batch(batch: DataFrame) -> DataFrame:
     return decode_documents(listed, "skip").select(*CORPUS_COLUMNS)
 
 
-def _versions(table_dir: str) -> list[int]:
-    import os
-
-    if not os.path.isdir(table_dir):
-        return []
-    return sorted(int(n[1:]) for n in os.listdir(table_dir) if n.startswith("v"))
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merges one batch into the corpus table as a new table version.
+    """Adds one batch to the corpus table.
 
-    Versions are folders ``v<batch_id>``; the newest complete one is the
-    table. A batch replayed after a failure writes the same version again.
+    The table is a folder of per-batch deltas ``batch=<id>``, each holding
+    the batch's own latest version per name, so a batch costs work in
+    proportion to its own size. A batch replayed after a failure overwrites
+    its own delta, which keeps the write idempotent.
     """
-    done = [v for v in _versions(table_dir) if v < batch_id]
-    current = batch
-    if done:
-        current = spark.read.parquet(f"{table_dir}/v{done[-1]}").unionByName(batch)
-    merged = latest_per_key(current, "filename")
-    merged.select(*CORPUS_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/v{batch_id}")
+    latest_per_key(batch, "filename").select(*CORPUS_COLUMNS).write.mode("overwrite").parquet(
+        f"{table_dir}/batch={batch_id}"
+    )
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    versions = _versions(table_dir)
-    if not versions:
-        raise FileNotFoundError(f"no corpus table version under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v{versions[-1]}")
+    """The corpus table: per name, the greatest ``(ingested_at, file_id)`` over
+    all deltas (a partial aggregate, so no delta is gathered in one task)."""
+    deltas = spark.read.parquet(table_dir).drop("batch")
+    return latest_per_key(deltas.select(*CORPUS_COLUMNS), "filename").select(*CORPUS_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Writes the resolved table to ``target_dir`` as one delta, for readers
+    that want a single version; the stream keeps appending to ``table_dir``."""
+    read_latest(spark, table_dir).write.mode("errorifexists").parquet(f"{target_dir}/batch=0")
 
 
 def run_ingest(
