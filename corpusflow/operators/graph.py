@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.session import cut_lineage
+
 
 def _oriented(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Distinct undirected edges as ``(u, v)`` with ``u < v``; loops dropped."""
@@ -74,7 +76,7 @@ def connected_components(
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.select("u").distinct()
@@ -137,7 +139,7 @@ def minimum_spanning_forest(
             .distinct()
         )
         chosen = picks.join(crossing.select("a", "b", "ca", "cb"), ["a", "b"]).checkpoint()
-        forest = forest.unionByName(chosen.select("a", "b", "w")).checkpoint()
+        forest = cut_lineage(forest.unionByName(chosen.select("a", "b", "w")))
         merged = connected_components(chosen.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
         if labels is None:
             labels = merged.select("node", "component")
@@ -151,7 +153,7 @@ def minimum_spanning_forest(
                 merged.join(labels.select(F.col("node").alias("_n")), F.col("node") == F.col("_n"), "left_anti")
                 .select("node", "component")
             )
-        labels = labels.checkpoint()
+        labels = cut_lineage(labels)
         crossing.unpersist()
     else:
         raise RuntimeError(f"spanning forest did not converge in {max_rounds} rounds")

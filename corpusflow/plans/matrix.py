@@ -227,7 +227,7 @@ def umap_fuzzy_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graph_layout_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fuzzy neighbour graph laid out in the plane from the SVD start."""
     start = project_svd(spark, tables_dir).checkpoint()
-    return L.graph_layout_2d(umap_fuzzy_graph(spark, tables_dir).checkpoint(), start, epochs=10)
+    return L.graph_layout_2d(umap_fuzzy_graph(spark, tables_dir).checkpoint(), start, epochs=50)
 
 
 def layout_2d(spark: SparkSession, tables_dir: str) -> DataFrame:

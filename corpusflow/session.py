@@ -65,3 +65,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
     return f"{root.rstrip('/')}/corpusflow/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """``df`` written to the checkpoint folder, with its plan cut there.
+
+    The rows are cached first so that writing the checkpoint does not compute
+    them a second time; the cache is released once the checkpoint exists.
+    """
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
