@@ -241,3 +241,20 @@ def test_umap_graph_matches_brute_force_at_larger_scale(spark):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value, rel=1e-4, abs=1e-12)
+
+
+def test_layout_brings_graph_neighbours_closer_than_average(spark):
+    from corpusflow.operators import layout as L
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    start = PX.project_svd(spark, folder).checkpoint()
+    graph = PX.umap_fuzzy_graph(spark, folder).checkpoint()
+    pos = {r[0]: (r[1], r[2]) for r in L.graph_layout_2d(graph, start, epochs=20).collect()}
+    assert len(pos) == PX.matrix_docs(spark, folder).count()
+    xy = np.array(list(pos.values()))
+    assert np.all(np.isfinite(xy))
+    spread = np.linalg.norm(xy[:, None, :] - xy[None, :, :], axis=2).mean()
+    edges = graph.collect()
+    linked = np.mean([np.linalg.norm(np.subtract(pos[a], pos[b])) for a, b, _ in edges])
+    assert linked < spread
