@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,11 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Makes ``DataFrame.checkpoint`` usable, keeping a folder the cluster set."""
+    """Makes ``DataFrame.checkpoint`` usable, keeping a folder the cluster set.
+
+    Without ``spark.checkpoint.dir`` the ``fallback`` is used; a session with
+    a local master (one machine, as in tests) may also use a new temporary
+    folder. A cluster session without a shared folder raises.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
+            fallback = tempfile.mkdtemp(prefix="corpusflow-checkpoints-")
         root = fallback
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -61,9 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/corpusflow/{name}-{uuid.uuid4().hex}"
 
 

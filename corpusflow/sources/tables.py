@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusflow.session import ensure_checkpoint_dir
+
 # The tables of the corpus store.
 TRANSCRIPT_FILES = "transcript_files"
 BASE_CORPUS = "base_corpus"
@@ -20,5 +22,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table; column pruning and filters reach the Parquet scan."""
+    """One stored table; column pruning and filters reach the Parquet scan.
+
+    Jobs over stored tables checkpoint iterative rounds and write their
+    outputs under the session's checkpoint folder, so reading a table also
+    makes sure that folder is in use.
+    """
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(table_path(tables_dir, name))
