@@ -72,3 +72,40 @@ def test_connected_components_of_two_centres_sharing_a_leaf(spark):
     edges = spark.createDataFrame([(1, 3), (2, 3), (7, 9), (8, 9)], "a long, b long")
     got = dict(G.connected_components(edges).collect())
     assert got == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 7}
+
+
+def test_knn_two_passes_match_brute_force_with_a_hot_term(spark):
+    from corpusflow.operators import similarity as S
+
+    # Made up for the test: term 0 is in every document (a hot term); documents
+    # 0-11 also share topic terms (close partners), 12-19 each have a private term.
+    rng = np.random.default_rng(11)
+    cells = []
+    for d in range(20):
+        cells.append((d, 0, float(0.2 + rng.random())))
+        if d < 12:
+            for t in (1, 2, 3):
+                cells.append((d, t, float(1.0 + rng.random())))
+        else:
+            cells.append((d, 100 + d, float(1.0 + rng.random())))
+    cell_df = spark.createDataFrame(cells, "doc_id long, term_id int, weight double")
+    docs = spark.createDataFrame([(d,) for d in range(21)], "doc_id long")  # 20 has no cells
+    x = np.zeros((21, 200))
+    for d, t, w in cells:
+        x[d, t] = w
+    norms = np.linalg.norm(x, axis=1)
+    unit = np.divide(x, norms[:, None], out=np.zeros_like(x), where=norms[:, None] > 0)
+    dist = 1.0 - unit @ unit.T
+    dist[20, :] = 1.0
+    dist[:, 20] = 1.0
+    k = 5
+    want = {}
+    for a in range(21):
+        order = sorted((dist[a, b], b) for b in range(21) if b != a)[:k]
+        for rank, (d, b) in enumerate(order, start=1):
+            want[(a, rank)] = (b, d)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in S.cosine_knn(cell_df, docs, k).collect()}
+    assert set(got) == set(want)
+    for key, (b, d) in want.items():
+        assert got[key][0] == b
+        assert got[key][1] == pytest.approx(d, abs=1e-12)
