@@ -24,50 +24,53 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 ID_BYTES = 4
 
-# Words whose ids a Python worker remembers.
-_REMEMBERED = 400_000
+# Words whose ids a task remembers from its latest texts, and as many from before.
+_REMEMBERED = 200_000
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins characters across spaces.
+    """Ids of texts by a tokenizer that lower-cases, drops white space and never
+    joins letters with other characters.
 
-    Texts are cut at spaces and line feeds and each distinct word is tokenised
-    once, so repeated words cost a lookup.
+    Such a tokenizer can work on single words: texts are cut at spaces and line
+    feeds, and each distinct word is tokenised once, with capitals lowered and
+    a final stop or comma set apart.
     """
 
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
+
+    def _tokenise(self, words: set[str]) -> None:
+        """Adds the ids of ``words`` that are not known."""
+        known, before = self._known, self._before
+        new = [word for word in words if word not in known and word not in before]
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(new, found))
+        known.update((word, before[word]) for word in words if word not in known)
 
     def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > _REMEMBERED:
-            self._known.clear()
-            new = list(words)
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``, followed by the end id."""
-        words = text.replace("\n", " ").split(" ")
+        if len(self._known) > _REMEMBERED:
+            self._known, self._before = {}, self._known
+        split = {}
+        for word in words:
+            if word not in self._known:
+                core = word[:-1] if word[-1:] in (".", ",") else word
+                if core.isalpha():
+                    split[word] = core.lower() if core.isascii() else core, word[len(core) :]
+                else:
+                    split[word] = word, ""
+        self._tokenise({part for parts in split.values() for part in parts})
         known = self._known
-        try:
-            found = [known[w] for w in words]
-        except KeyError:
-            self._learn(set(words))
-            found = [known[w] for w in words]
-        found.append(END_ID.to_bytes(ID_BYTES, "little"))
-        return b"".join(found)
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
+        known.update([(word, known[core] + known[end]) for word, (core, end) in split.items()])
 
-def _tokenizer(model: str) -> WordTokenizer:
-    """One tokenizer per Python worker, kept over its tasks."""
-    if model not in _tokenizers:
-        _tokenizers[model] = WordTokenizer(model)
-    return _tokenizers[model]
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, followed by the end id."""
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*cut))
+        known, end = self._known, END_ID.to_bytes(ID_BYTES, "little")
+        return [b"".join([known[word] for word in words]) + end for words in cut]
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -80,9 +83,10 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     model = Path(tokenizer_file).read_text()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = _tokenizer(model), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = WordTokenizer(model), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [tokenizer.ids(text.as_py() or "") for text in batch.column("text")]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            ids = [i for k in range(0, len(texts), 200) for i in tokenizer.ids(texts[k : k + 200])]
             counts = np.array([len(i) // ID_BYTES for i in ids], np.int64)
             ends = start + np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(

@@ -12,6 +12,7 @@ toxic word.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -47,7 +48,9 @@ _EDGES = ".,;:!?\"'()[]{}«»…“”„"
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 # Single characters set apart by single spaces.
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
-_REMEMBERED = 400_000
+# Words whose values a task remembers, and texts that it scores together.
+_REMEMBERED = 150_000
+_TOGETHER = 200
 # Value on the clean side of the margin.
 CLEAN = -1.0
 
@@ -137,6 +140,11 @@ class _WordValues:
         known = self._known
         return np.array([max((known[w] for w in words), default=CLEAN) for words in found])
 
+    def each(self, texts: pd.Series) -> np.ndarray:
+        """``highest`` over many texts, a few at a time."""
+        parts = [texts.iloc[k : k + _TOGETHER] for k in range(0, len(texts), _TOGETHER)]
+        return np.concatenate([np.empty(0), *(self.highest(list(part)) for part in parts)])
+
 
 def text_words(text: str) -> set[str]:
     """Distinct lower-case words of a text, and its spaced-out words joined."""
@@ -170,15 +178,19 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sentence_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each word of each labelled sentence; a sentence has its document's label."""
+    """How many toxic and clean sentences hold each word, counted over a few texts
+    at a time; a sentence has its document's label."""
     for batch in batches:
-        rows = [
-            (word.strip(_EDGES), toxic)
-            for text, toxic in zip(batch["text"], batch["toxic"])
-            for sentence in _SENTENCE_END.split(text)
-            for word in text_words(sentence)
-        ]
-        yield pd.DataFrame(rows, columns=["word", "toxic"])
+        for start in range(0, len(batch), _TOGETHER):
+            part = batch.iloc[start : start + _TOGETHER]
+            counts = Counter(
+                (word.strip(_EDGES), toxic)
+                for text, toxic in zip(part["text"], part["toxic"])
+                for sentence in _SENTENCE_END.split(text)
+                for word in text_words(sentence)
+            )
+            rows = [(w, n if toxic else 0, 0 if toxic else n) for (w, toxic), n in counts.items()]
+            yield pd.DataFrame(rows, columns=["word", "toxic", "clean"])
 
 
 def _first_words(words: DataFrame, order: Column, n: int) -> dict[str, int]:
@@ -255,10 +267,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """
     sample = _labelled_sample(docs, labels)
     words = cut_lineage(
-        sample.mapInPandas(_sentence_words, "word string, toxic int")
+        sample.mapInPandas(_sentence_words, "word string, toxic bigint, clean bigint")
         .filter("word != ''")
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     clean = words.filter("clean > 0")
     suspect = _first_words(words.filter("clean = 0 AND toxic > 1"), F.desc("toxic"), TRAINING_WORDS)
@@ -275,7 +287,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     def highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values = _WordValues(model)
         for batch in batches:
-            yield pd.DataFrame({"value": values.highest(list(batch["text"])), "toxic": batch["toxic"]})
+            yield pd.DataFrame({"value": values.each(batch["text"]), "toxic": batch["toxic"]})
 
     seen = sample.mapInPandas(highest, "value double, toxic int").toPandas()
     slope, offset = fit_logistic(seen[["value"]].to_numpy(), seen["toxic"].to_numpy(), ridge=0.01)
@@ -296,11 +308,7 @@ def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
         values = _WordValues(model)
         slope, offset = model.calibration
         for texts in batches:
-            found = np.empty(len(texts))
-            for start in range(0, len(texts), 500):
-                part = texts.iloc[start : start + 500]
-                found[start : start + 500] = values.highest(list(part))
-            yield pd.Series(sigmoid(slope * found + offset))
+            yield pd.Series(sigmoid(slope * values.each(texts) + offset))
 
     return score(text_or_empty(text))
 
