@@ -57,7 +57,7 @@ class WordTokenizer:
         for word in words:
             if word not in self._known:
                 core = word[:-1] if word[-1:] in (".", ",") else word
-                if core.isalpha():
+                if core.lower().isalpha():
                     split[word] = core.lower() if core.isascii() else core, word[len(core) :]
                 else:
                     split[word] = word, ""
