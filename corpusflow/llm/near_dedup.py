@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import small_enough
+from corpusflow.llm.common import short_batches, small_enough
 from corpusflow.llm.exact_dedup import without_ids
 from corpusflow.operators.graph import connected_components
 from corpusflow.session import cut_lineage
@@ -189,7 +189,7 @@ def near_duplicates(
     returned as often as they occur. Other columns are not read; an empty table
     gives an empty result.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = short_batches(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sketches = cut_lineage(
         texts.mapInArrow(

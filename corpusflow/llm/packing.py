@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpusflow.llm.common import short_batches
 from corpusflow.session import work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -104,7 +105,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     path = work_dir(spark, "tokens")
-    docs.select("doc_id", "text").mapInArrow(
+    short_batches(docs).select("doc_id", "text").mapInArrow(
         numbered,
         f"doc_id {id_type}, part bigint, part_start bigint, n_tokens bigint, ids binary",
     ).write.option("compression", "zstd").parquet(path)

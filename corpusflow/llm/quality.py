@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.llm.common import short_batches
 from corpusflow.llm.linear import fit_logistic, sigmoid
 
 WORD_BUCKETS = 128
@@ -159,7 +160,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fewer than two classes all scores are 0.5. Other columns are not read; an
     empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text", "source", "lang")
+    docs = short_batches(docs).select("doc_id", "text", "source", "lang")
     rows = _training_rows(docs, labels)
     known = rows["quality"].notna().to_numpy()
     y = rows["quality"].to_numpy()[known]

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import text_or_empty
+from corpusflow.llm.common import short_batches, text_or_empty
 from corpusflow.llm.linear import fit_logistic, fit_svm, sigmoid
 from corpusflow.session import cut_lineage
 
@@ -265,7 +265,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     ``docs`` has ``doc_id`` and ``text``. Bounded numbers of documents of either
     class are read. None if there is no word to tell the classes apart.
     """
-    sample = _labelled_sample(docs, labels)
+    sample = _labelled_sample(short_batches(docs), labels)
     words = cut_lineage(
         sample.mapInPandas(_sentence_words, "word string, toxic bigint, clean bigint")
         .filter("word != ''")
