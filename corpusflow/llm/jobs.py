@@ -84,9 +84,9 @@ SELECT doc_id,
        len(regexp_extract_all(t, '[^\x20\x09-\x0D]+')) AS n_words,
        length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        length(regexp_replace(t, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
-       len(list_filter(string_split(t, chr(10)), x -> regexp_matches(x, '[^\x20\x09-\x0D]')))
+       len(list_filter(string_split(t, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')))
        - len(list_distinct(list_filter(string_split(t, chr(10)),
-                                       x -> regexp_matches(x, '[^\x20\x09-\x0D]')))) AS n_dup_lines
+                                       lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')))) AS n_dup_lines
 FROM (SELECT doc_id, coalesce(text, '') AS t FROM documents)
 """
 
