@@ -67,7 +67,9 @@ def confusion_scores(tp: Column, fp: Column, fn: Column, tn: Column) -> list[Col
 def binary_metrics(pairs: DataFrame, run_col: str = "run_id") -> DataFrame:
     """Scores of two-cluster runs with the lower id predicting 0, no flipping.
 
-    ``pairs`` is ``binarize_clusters`` output joined to ``label_id``.
+    ``pairs`` is ``binarize_clusters`` output with ``label_id``, null where a
+    document has no true label: such rows count nowhere, but a run of them alone
+    still has its row.
     """
     two = pairs.filter(F.col("n_clusters") == 2)
     pred, truth = F.col("bin"), F.col("label_id")

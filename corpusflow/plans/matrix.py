@@ -169,7 +169,7 @@ def binarize_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unflipped confusion counts and scores of every two-cluster run."""
     runs = cluster_runs(spark, tables_dir).select("run_id", "doc_id", "cluster")
-    pairs = E.drop_noise(E.binarize_clusters(runs), truth(spark, tables_dir))
+    pairs = E.binarize_clusters(runs).join(truth(spark, tables_dir), "doc_id", "left")
     return E.binary_metrics(pairs)
 
 
@@ -355,7 +355,7 @@ counts AS (
            CAST(count(*) FILTER (WHERE bin = 1 AND label_id = 0) AS BIGINT) AS fp,
            CAST(count(*) FILTER (WHERE bin = 0 AND label_id = 1) AS BIGINT) AS fn,
            CAST(count(*) FILTER (WHERE bin = 0 AND label_id = 0) AS BIGINT) AS tn
-    FROM bins JOIN truth USING (doc_id) WHERE n_clusters = 2 GROUP BY run_id
+    FROM bins LEFT JOIN truth USING (doc_id) WHERE n_clusters = 2 GROUP BY run_id
 ),
 s AS (
     SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS p, coalesce(tp / nullif(tp + fn, 0), 0.0) AS r
