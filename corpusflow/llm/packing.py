@@ -9,6 +9,7 @@ Documents that cross a window boundary leave one piece on each side.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,13 @@ END_ID = 1
 ID_BYTES = 4
 
 # Words whose ids a task remembers from its latest texts, and as many from before.
-_REMEMBERED = 200_000
+_REMEMBERED = 120_000
+
+
+@lru_cache(maxsize=1)
+def _loaded(model: str) -> Tokenizer:
+    """The tokenizer, loaded once per Python worker."""
+    return Tokenizer.from_str(model)
 
 
 class WordTokenizer:
@@ -39,7 +46,7 @@ class WordTokenizer:
     """
 
     def __init__(self, model: str):
-        self._tokenizer = Tokenizer.from_str(model)
+        self._tokenizer = _loaded(model)
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
 
@@ -47,8 +54,10 @@ class WordTokenizer:
         """Adds the ids of ``words`` that are not known."""
         known, before = self._known, self._before
         new = [word for word in words if word not in known and word not in before]
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(new, found))
+        for start in range(0, len(new), 2_000):
+            part = new[start : start + 2_000]
+            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(part, found))
         known.update((word, before[word]) for word in words if word not in known)
 
     def _learn(self, words: set[str]) -> None:
@@ -87,7 +96,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer, part, start = WordTokenizer(model), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [i for k in range(0, len(texts), 200) for i in tokenizer.ids(texts[k : k + 200])]
+            ids = [i for k in range(0, len(texts), 50) for i in tokenizer.ids(texts[k : k + 50])]
             counts = np.array([len(i) // ID_BYTES for i in ids], np.int64)
             ends = start + np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
