@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from corpusflow.llm.common import short_batches
 from corpusflow.session import work_dir
@@ -26,8 +29,17 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 ID_BYTES = 4
 
-# Words whose ids a task remembers from its latest texts, and as many from before.
-_REMEMBERED = 120_000
+# Words whose ids a task remembers, and the longest of them.
+_REMEMBERED = 250_000
+_LONGEST = 40
+
+# Latin letters, none of which has a composed form other than itself, as the
+# tokenizer writes their bytes.
+_LETTERS = {
+    code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+    for code in range(ord("a"), 0x250)
+    if chr(code).isalpha()
+}
 
 
 @lru_cache(maxsize=1)
@@ -36,51 +48,43 @@ def _loaded(model: str) -> Tokenizer:
     return Tokenizer.from_str(model)
 
 
-class WordTokenizer:
-    """Ids of texts by a tokenizer that lower-cases, drops white space and never
-    joins letters with other characters.
+class WordIds(dict):
+    """Token ids of words, as little-endian 32-bit numbers, worked out when first asked for.
 
-    Such a tokenizer can work on single words: texts are cut at spaces and line
-    feeds, and each distinct word is tokenised once, with capitals lowered and
-    a final stop or comma set apart.
+    For a byte-level tokenizer that lower-cases, drops white space and never joins
+    letters with other characters. Words of Latin letters need no more than its merge
+    rules; all others take its full path.
     """
 
     def __init__(self, model: str):
+        super().__init__()
         self._tokenizer = _loaded(model)
-        self._known: dict[str, bytes] = {}
-        self._before: dict[str, bytes] = {}
-
-    def _tokenise(self, words: set[str]) -> None:
-        """Adds the ids of ``words`` that are not known."""
-        known, before = self._known, self._before
-        new = [word for word in words if word not in known and word not in before]
-        for start in range(0, len(new), 2_000):
-            part = new[start : start + 2_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(part, found))
-        known.update((word, before[word]) for word in words if word not in known)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self._known) > _REMEMBERED:
-            self._known, self._before = {}, self._known
-        split = {}
-        for word in words:
-            if word not in self._known:
-                core = word[:-1] if word[-1:] in (".", ",") else word
-                if core.lower().isalpha():
-                    split[word] = core.lower() if core.isascii() else core, word[len(core) :]
-                else:
-                    split[word] = word, ""
-        self._tokenise({part for parts in split.values() for part in parts})
-        known = self._known
-        known.update([(word, known[core] + known[end]) for word, (core, end) in split.items()])
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, followed by the end id."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*cut))
-        known, end = self._known, END_ID.to_bytes(ID_BYTES, "little")
-        return [b"".join([known[word] for word in words]) + end for words in cut]
+        self._merge = self._tokenizer.model.tokenize
+
+    @staticmethod
+    def _numbers(ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(punctuation)
+        letters = core.lower()
+        if not letters.isalpha() or not letters.isascii() and ord(max(letters)) not in _LETTERS:
+            ids = self._numbers(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif letters == word:
+            merged = self._merge(letters.translate(_LETTERS))
+            ids = self._numbers([token.id for token in merged])
+        else:
+            ids = self[letters] + (self[word[len(core) :]] if len(core) < len(word) else b"")
+        if len(word) <= _LONGEST:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        """The ids of ``text``, followed by the end id."""
+        words = text.replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(ID_BYTES, "little")
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -93,10 +97,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     model = Path(tokenizer_file).read_text()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = WordTokenizer(model), TaskContext.get().partitionId(), 0
+        words, part, start = WordIds(model), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [i for k in range(0, len(texts), 50) for i in tokenizer.ids(texts[k : k + 50])]
+            ids = [words.of_text(text.as_py() or "") for text in batch.column("text")]
             counts = np.array([len(i) // ID_BYTES for i in ids], np.int64)
             ends = start + np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(

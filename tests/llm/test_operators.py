@@ -130,7 +130,7 @@ def test_near_duplicates_match_all_pairs(spark):
 def test_word_tokenizer_equals_the_whole_text(text):
     model = open(TOKENIZER, encoding="utf-8").read()
     want = Tokenizer.from_str(model).encode(text, add_special_tokens=False).ids + [packing.END_ID]
-    assert packing.WordTokenizer(model).ids([text]) == [np.array(want, "<u4").tobytes()]
+    assert packing.WordIds(model).of_text(text) == np.array(want, "<u4").tobytes()
 
 
 def test_packing_is_an_exact_round_trip(spark):
