@@ -60,3 +60,15 @@ def test_character_references_and_broken_bytes(spark):
     assert [r["t"] for r in got] == want
     raw = spark.createDataFrame([(b"a\xffb",), ("é".encode(),)], "b binary")
     assert {r[0] for r in raw.select(decode_utf8_ignoring_errors(F.col("b"))).collect()} == {"ab", "é"}
+
+
+def test_every_point_can_repel_others(spark):
+    n = 20_000
+    pos = spark.range(n).select(
+        (F.col("id") * 7).alias("doc_id"), F.col("id").alias("row"), F.rand(1).alias("x"), F.rand(2).alias("y")
+    )
+    pairs = layout.repelling_pairs(pos, n, negatives=3, seed=5)
+    drawn, partners = pairs.agg(F.count("*"), F.countDistinct("b")).first()
+    assert 3 * n - 50 < drawn <= 3 * n
+    # Of 3n even draws from n points, all but a share of exp(-3) are drawn.
+    assert partners / n == pytest.approx(1 - 2.718281828**-3, abs=0.01)
