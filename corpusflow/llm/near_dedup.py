@@ -3,11 +3,13 @@
 Each document is sketched with one hash per shingle (one-permutation hashing):
 the hash range is cut into bins, the smallest hash of each bin is kept, and
 empty bins copy a filled one chosen by a fixed random probe (optimal
-densification). Bands of bins are bucket keys. Within a bucket, documents are
-not paired with each other but with a few centres (stars), so candidates grow
+densification). Bands of bins are bucket keys. Within a large bucket, documents
+are not paired with each other but with a few centres (stars), so candidates grow
 with the number of rows, not with the square of a bucket. Every candidate is
 confirmed on the full shingle sets, and confirmed links are closed into
-components.
+components. Large buckets that are then still in several components, such as
+pages on one long template, are searched again for the pairs that no centre
+links, by an exact join on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,12 +30,14 @@ from corpusflow.session import cut_lineage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 
-# 32 bands of 6 bins: a pair at 85 % similarity misses all bands with a
+# 32 bands of 6 bins: a pair at 85 % similarity has no common bucket with a
 # probability of about 3e-7.
 BANDS = 32
 BAND_BINS = 6
 BINS = BANDS * BAND_BINS
-# Random centres of a bucket besides its most connected document.
+# Buckets of up to so many documents pair all of them.
+SMALL_BUCKET = 8
+# Random centres of a larger bucket besides its most connected document.
 RANDOM_CENTRES = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -112,20 +116,24 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def star_candidates(sketches: DataFrame) -> DataFrame:
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """``(bucket, id, n_shingles, members)`` of all buckets with two documents or more."""
+    banded = sketches.select(
+        F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket")
+    )
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    return cut_lineage(banded.join(shared, "bucket"))
+
+
+def star_candidates(members: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)``, ``a < b``, of a bucket's members with its centres.
 
-    The main centre is the member that shares the most buckets with others: in
+    In a small bucket every member is a centre. In a larger one, the main centre is the member that shares the most buckets with others: in
     a family of edited copies that is the original, to which the copies are
     closest. Random centres, drawn anew in each of a pair's common buckets,
     link members that resemble each other more than the original. Pairs whose
     set sizes alone rule out the similarity are left out.
     """
-    banded = sketches.select(
-        F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket")
-    )
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    members = cut_lineage(banded.join(shared, "bucket"))
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     member = F.struct("id", "n_shingles")
     drawn = [
@@ -133,8 +141,12 @@ def star_candidates(sketches: DataFrame) -> DataFrame:
         for k in range(RANDOM_CENTRES)
     ]
     central = F.max(F.struct("company", (-F.col("id")).alias("first"), member.alias("of")))["of"]
+    everyone = F.collect_list(F.when(F.col("members") <= SMALL_BUCKET, member))
     centres = (
-        members.join(company, "id").groupBy("bucket").agg(F.array(central, *drawn).alias("centres"))
+        members.join(company, "id")
+        .groupBy("bucket")
+        .agg(everyone.alias("everyone"), F.array(central, *drawn).alias("few"))
+        .select("bucket", F.when(F.size("everyone") > 0, F.col("everyone")).otherwise(F.col("few")).alias("centres"))
     )
     return (
         members.join(centres, "bucket")
@@ -152,19 +164,100 @@ def star_candidates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough.
+def unlinked_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``(id, n_shingles, component, outside)`` of the documents in large buckets
+    that are spread over several components.
+
+    ``outside`` marks those that are not in the largest component of one of
+    these buckets: of two members in different components, one is outside.
+    """
+    placed = (
+        members.filter(F.col("members") > SMALL_BUCKET)
+        .join(components, F.col("id") == F.col("node"), "left")
+        .select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    )
+    mixed = (
+        placed.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("parts"),
+            F.max(F.struct("size", "component"))["component"].alias("largest"),
+        )
+        .filter("parts > 1")
+    )
+    return cut_lineage(
+        placed.join(mixed, "bucket")
+        .groupBy("id", "n_shingles", "component")
+        .agg(F.max(F.col("component") != F.col("largest")).alias("outside"))
+    )
+
+
+def prefix_candidates(sets: DataFrame, unlinked: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)``, ``a < b``, of ``unlinked`` documents in different
+    components that can be similar enough.
 
-    ``docs`` has ``doc_id`` and ``text``; only texts in a pair are hashed.
+    Shingles are put in one order, rarest first. Behind the first common shingle
+    of a similar pair, both sets must still be as long as the overlap they need.
+    For the smaller set that leaves so short a beginning that documents which
+    share a template, but are not similar, have only shingles of their own there.
     """
-    ids = small_enough(
-        pairs.select(F.explode(F.array("a", "b")).alias("paired_id")).distinct()
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = (
+        held.join(shared, "shingle")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
+    )
+    # Shingles that no other document has come first and need no row. ``rest``
+    # counts the shingles from this one to the end.
+    entries = cut_lineage(
+        ordered.join(unlinked, F.col("doc_id") == F.col("id"))
+        .select("id", "n_shingles", "component", "outside", F.size("shared").alias("n"), F.posexplode("shared"))
+        .select("id", "n_shingles", "component", "outside", "col.shingle", (F.col("n") - F.col("pos")).alias("rest"))
+        .filter(100 * F.col("rest") >= MIN_PERCENT * F.col("n_shingles"))
+    )
+
+    def side(rows: DataFrame, outside: list[int], inside: list[int], name: str) -> DataFrame:
+        """Rows under the kinds of pairs they take part in: both documents
+        outside (0), only the smaller (1) or only the larger (2)."""
+        kinds = F.when(F.col("outside"), F.array(*map(F.lit, outside))).otherwise(
+            F.array(*map(F.lit, inside))
+        )
+        return rows.select(
+            "shingle",
+            F.explode(kinds).alias("kind"),
+            F.struct("n_shingles", "id", "component", "rest").alias(name),
+        )
+
+    short = entries.filter((100 + MIN_PERCENT) * F.col("rest") >= 2 * MIN_PERCENT * F.col("n_shingles"))
+    return (
+        side(short, [0, 1], [2], "x")
+        .join(side(entries, [0, 2], [1], "y"), ["shingle", "kind"])
+        .filter(F.struct("x.n_shingles", "x.id") < F.struct("y.n_shingles", "y.id"))
+        .filter(F.col("x.component") != F.col("y.component"))
+        .filter(
+            (100 + MIN_PERCENT) * F.least("x.rest", "y.rest")
+            >= MIN_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+        )
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
     )
-    sets = cut_lineage(
-        docs.join(ids, F.col("doc_id") == F.col("paired_id"), "left_semi").mapInArrow(
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the ``docs (doc_id, text)`` whose id is in the one
+    column of ``ids``."""
+    wanted = small_enough(ids.toDF("wanted_id").distinct())
+    return cut_lineage(
+        docs.join(wanted, F.col("doc_id") == F.col("wanted_id"), "left_semi").mapInArrow(
             _shingle_sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>"
         )
     )
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return (
@@ -202,8 +295,17 @@ def near_duplicates(
     firsts = worded.join(
         classes.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi"
     ).dropDuplicates(["doc_id"])
-    links = cut_lineage(confirmed_links(texts, star_candidates(firsts)))
-    components = connected_components(links)
+    members = bucket_members(firsts)
+    pairs = cut_lineage(star_candidates(members))
+    paired = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b"))))
+    links = cut_lineage(confirmed_links(paired, pairs))
+    components = cut_lineage(connected_components(links))
+    unlinked = unlinked_members(members, components)
+    if not unlinked.isEmpty():
+        sets = shingle_sets(texts, unlinked.select("id"))
+        found = cut_lineage(confirmed_links(sets, cut_lineage(prefix_candidates(sets, unlinked))))
+        if not found.isEmpty():
+            components = connected_components(links.unionByName(found))
     placed = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         F.col("set_hash").alias("class_hash"), F.coalesce("component", "first_id").alias("found")
     )

@@ -125,6 +125,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r["component_id"] for r in sorted(rows, key=lambda r: r["doc_id"])] == brute_components(texts)
 
 
+def test_near_duplicates_on_a_shared_template(spark):
+    # All documents are 82 % alike; each two neighbours are 86 % alike.
+    page = words(0, 400)
+    texts = [
+        f"{page} {words(10_000 + 100 * (k // 2), 12)} {words(100_000 + 100 * k, 32)}" for k in range(400)
+    ]
+    rows = near_dedup.near_duplicates(docs_of(spark, texts)).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in rows)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("aBs't.,! \n\téΣİ́1²_-"), max_size=40))
 def test_word_tokenizer_equals_the_whole_text(text):
