@@ -20,10 +20,10 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A line is boilerplate of a host if it is in at least MIN_LINE_DOCS of the
-# host's distinct texts and in more than MAX_LINE_SHARE of them.
-MIN_LINE_DOCS = 20
-MAX_LINE_SHARE = 0.1
+# A line is boilerplate of a host if more than so many of the host's distinct
+# texts hold it. The number is the same for small and large hosts; a document
+# with a few such lines is protected by the share it keeps.
+MAX_LINE_DOCS = 6
 # A document keeps at least this share of its characters, or it is rejected.
 MIN_LEFT_SHARE = 0.3
 
@@ -130,17 +130,13 @@ def frequent_lines(lines: DataFrame) -> DataFrame:
     count as one document: copies are duplicates, not boilerplate.
     """
     texts = lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    per_host = texts.groupBy("host").agg(F.count("*").alias("n_texts"))
-    per_line = (
+    return (
         texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("n_docs"))
-        .filter(F.col("n_docs") >= MIN_LINE_DOCS)
-        .withColumnRenamed("host", "line_host")
+        .filter(F.col("n_docs") > MAX_LINE_DOCS)
+        .select("host", "hash")
     )
-    return per_line.join(per_host, F.col("line_host").eqNullSafe(F.col("host"))).filter(
-        F.col("n_docs") > MAX_LINE_SHARE * F.col("n_texts")
-    ).select("host", "hash")
 
 
 def quality_rules(

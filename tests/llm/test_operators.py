@@ -82,6 +82,15 @@ def test_boilerplate_lines_reject_depleted_documents(spark):
     assert all(r["kept"] == (r["doc_id"] >= 30) for r in rows)
 
 
+def test_boilerplate_lines_count_the_same_on_a_large_host(spark):
+    menu = "home " + words(500, 25)
+    texts = [f"{menu}\nstory {k}" for k in range(7)] + [words(1000 * k, 30) for k in range(1, 400)]
+    rare = "about " + words(900, 25)
+    texts += [f"{rare}\nstory {k}" for k in range(6)]
+    rows = line_frequency.quality_rules(docs_of(spark, texts)).collect()
+    assert all(r["kept"] == (r["doc_id"] >= 7) for r in rows)
+
+
 def test_mix_reaches_capped_targets(spark):
     texts = [words(0, 10)] * 3_000 + [words(0, 10)] * 300 + [words(0, 10)] * 700
     docs = docs_of(spark, texts, ["a"] * 3_000 + ["b"] * 300 + [None] * 700)
