@@ -15,6 +15,10 @@ from corpusflow.session import work_dir
 from corpusflow.sources.tables import read_table
 
 
+# Documents that are at least so similar, in percent, count as near-duplicates.
+NEAR_PERCENT = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that the toxicity model rejects."""
     return toxicity.drop_toxic(docs, read_table(spark, tables_dir, LABELS))
@@ -27,7 +31,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, min_percent=NEAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

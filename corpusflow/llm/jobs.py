@@ -117,7 +117,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id among its near-duplicates."""
-    return near_dedup.near_duplicates(documents(spark, tables_dir))
+    return near_dedup.near_duplicates(documents(spark, tables_dir), min_percent=85)
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ links, by an exact join on their rarest shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,9 @@ from corpusflow.session import cut_lineage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 
-# 32 bands of 6 bins: a pair at 85 % similarity has no common bucket with a
-# probability of about 3e-7.
-BANDS = 32
-BAND_BINS = 6
-BINS = BANDS * BAND_BINS
+BINS = 192
+# Highest probability that a pair at the similarity limit has no common bucket.
+MAX_MISS = 3e-7
 # Buckets of up to so many documents pair all of them.
 SMALL_BUCKET = 8
 # Random centres of a larger bucket besides its most connected document.
@@ -70,7 +69,14 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_width(min_percent: int) -> int:
+    """The most bins a band may have for pairs at the limit to meet in a bucket:
+    6 at 85 %, 5 at 80 %."""
+    missed = {w: (1 - (min_percent / 100) ** w) ** (BINS // w) for w in range(1, BINS + 1)}
+    return max((w for w, miss in missed.items() if miss <= MAX_MISS), default=1)
+
+
+def band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
     """One bucket key per band from the densified bin minima of sorted hashes."""
     first = np.searchsorted(shingles, _BIN_STARTS)
     filled = np.append(first[1:], len(shingles)) > first
@@ -82,21 +88,22 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         source[empty] = probe[empty]
     else:
         source[~filled[source]] = np.flatnonzero(filled)[0]
-    minima = shingles[first[source]].reshape(BANDS, BAND_BINS)
-    keys = np.arange(BANDS, dtype=np.uint64)
+    bands = BINS // width
+    minima = shingles[first[source]][: bands * width].reshape(bands, width)
+    keys = np.arange(bands, dtype=np.uint64)
     for column in minima.T:
         keys = _scrambled(keys * _ODD + column)
     return keys
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sets, bands = [], [], []
         for text in batch.column("text"):
             shingles = shingle_hashes(text.as_py())
             sizes.append(len(shingles))
             sets.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()) if sizes[-1] else None)
-            bands.append(band_keys(shingles).view(np.int64) if sizes[-1] else [])
+            bands.append(band_keys(shingles, width).view(np.int64) if sizes[-1] else [])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -125,7 +132,7 @@ def bucket_members(sketches: DataFrame) -> DataFrame:
     return cut_lineage(banded.join(shared, "bucket"))
 
 
-def star_candidates(members: DataFrame) -> DataFrame:
+def star_candidates(members: DataFrame, min_percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)``, ``a < b``, of a bucket's members with its centres.
 
     In a small bucket every member is a centre. In a larger one, the main centre is the member that shares the most buckets with others: in
@@ -154,7 +161,7 @@ def star_candidates(members: DataFrame) -> DataFrame:
         .filter(F.col("id") != F.col("centre.id"))
         .filter(
             100 * F.least("n_shingles", "centre.n_shingles")
-            >= MIN_PERCENT * F.greatest("n_shingles", "centre.n_shingles")
+            >= min_percent * F.greatest("n_shingles", "centre.n_shingles")
         )
         .select(
             F.least("id", "centre.id").alias("a"),
@@ -193,7 +200,7 @@ def unlinked_members(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def prefix_candidates(sets: DataFrame, unlinked: DataFrame) -> DataFrame:
+def prefix_candidates(sets: DataFrame, unlinked: DataFrame, min_percent: int) -> DataFrame:
     """All pairs ``(a, b)``, ``a < b``, of ``unlinked`` documents in different
     components that can be similar enough.
 
@@ -215,7 +222,7 @@ def prefix_candidates(sets: DataFrame, unlinked: DataFrame) -> DataFrame:
         ordered.join(unlinked, F.col("doc_id") == F.col("id"))
         .select("id", "n_shingles", "component", "outside", F.size("shared").alias("n"), F.posexplode("shared"))
         .select("id", "n_shingles", "component", "outside", "col.shingle", (F.col("n") - F.col("pos")).alias("rest"))
-        .filter(100 * F.col("rest") >= MIN_PERCENT * F.col("n_shingles"))
+        .filter(100 * F.col("rest") >= min_percent * F.col("n_shingles"))
     )
 
     def side(rows: DataFrame, outside: list[int], inside: list[int], name: str) -> DataFrame:
@@ -230,15 +237,15 @@ def prefix_candidates(sets: DataFrame, unlinked: DataFrame) -> DataFrame:
             F.struct("n_shingles", "id", "component", "rest").alias(name),
         )
 
-    short = entries.filter((100 + MIN_PERCENT) * F.col("rest") >= 2 * MIN_PERCENT * F.col("n_shingles"))
+    short = entries.filter((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("n_shingles"))
     return (
         side(short, [0, 1], [2], "x")
         .join(side(entries, [0, 2], [1], "y"), ["shingle", "kind"])
         .filter(F.struct("x.n_shingles", "x.id") < F.struct("y.n_shingles", "y.id"))
         .filter(F.col("x.component") != F.col("y.component"))
         .filter(
-            (100 + MIN_PERCENT) * F.least("x.rest", "y.rest")
-            >= MIN_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+            (100 + min_percent) * F.least("x.rest", "y.rest")
+            >= min_percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
@@ -256,26 +263,29 @@ def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def confirmed_links(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return (
         pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
-        .filter(100 * common >= MIN_PERCENT * union)
+        .filter(100 * common >= min_percent * union)
         .select("a", "b")
     )
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_percent: int = MIN_PERCENT,
 ) -> DataFrame:
     """Every row with the component of its near-duplicates.
 
     Returns ``(doc_id, n_shingles, component_id, kept)``, one row per input row:
-    ``component_id`` is the smallest id reachable over links of at least 85 %
-    Jaccard similarity, and the row with that id stays. Texts with equal
+    ``component_id`` is the smallest id reachable over links of at least
+    ``min_percent`` % Jaccard similarity, and the row with that id stays. Texts with equal
     shingle sets are linked through their smallest id without being compared.
     Texts without words are linked with nothing. Ids must be integers; a row
     with a null id is returned unlinked and kept. Rows that repeat an id are
@@ -286,7 +296,7 @@ def near_duplicates(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sketches = cut_lineage(
         texts.mapInArrow(
-            _sketches,
+            partial(_sketches, width=band_width(min_percent)),
             f"doc_id {id_type}, n_shingles bigint, set_hash string, bands array<bigint>",
         )
     )
@@ -296,14 +306,15 @@ def near_duplicates(
         classes.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi"
     ).dropDuplicates(["doc_id"])
     members = bucket_members(firsts)
-    pairs = cut_lineage(star_candidates(members))
+    pairs = cut_lineage(star_candidates(members, min_percent))
     paired = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b"))))
-    links = cut_lineage(confirmed_links(paired, pairs))
+    links = cut_lineage(confirmed_links(paired, pairs, min_percent))
     components = cut_lineage(connected_components(links))
     unlinked = unlinked_members(members, components)
     if not unlinked.isEmpty():
         sets = shingle_sets(texts, unlinked.select("id"))
-        found = cut_lineage(confirmed_links(sets, cut_lineage(prefix_candidates(sets, unlinked))))
+        pairs = cut_lineage(prefix_candidates(sets, unlinked, min_percent))
+        found = cut_lineage(confirmed_links(sets, pairs, min_percent))
         if not found.isEmpty():
             components = connected_components(links.unionByName(found))
     placed = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
@@ -318,8 +329,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_percent: int = MIN_PERCENT,
 ) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("NOT kept")
+    dropped = near_duplicates(docs, id_col, text_col, min_percent).filter("NOT kept")
     return without_ids(docs, dropped.select("doc_id"), id_col)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpusflow.llm import chat, exact_dedup, licences, line_frequency, mixing
 from corpusflow.llm import near_dedup, packing, quality, toxicity, url_reputation
 
@@ -144,6 +145,15 @@ def test_near_duplicates_on_a_shared_template(spark):
     assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in rows)
 
 
+def test_pipeline_drops_documents_from_80_percent(spark):
+    # 82 % and 78 % alike.
+    texts = [f"{words(1_000 * (k // 2), 104)} {words(10_000 + 100 * k, 11 + k // 2 * 3)}" for k in range(4)]
+    docs = docs_of(spark, texts)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 2, 3]
+    assert near_dedup.drop_near_duplicates(docs).count() == 4
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("aBs't.,! \n\téΣİ́1²_-"), max_size=40))
 def test_word_tokenizer_equals_the_whole_text(text):
