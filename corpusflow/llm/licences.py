@@ -1,7 +1,8 @@
 """Licence recognition by sentences and ordered rules.
 
-Sentences of a text are normalised and looked up among known licence
-sentences. The identifiers found, in the order of the text, are matched
+A text is normalised and searched for known licence sentences, which must begin
+and end where a sentence or line of the text does. Line breaks, comment marks and
+stops inside them do not matter, so wrapped and commented notices are found. The identifiers found, in the order of the text, are matched
 against licence rules: a rule names identifiers that must follow each other,
 other sentences in between allowed. Everything is an expression over one row,
 so no text is shuffled.
@@ -44,6 +45,7 @@ SENTENCES = {
         "licensed under the apache license version 2.0",
         "licensed under the apache license version 2.0 the license",
         "released under the apache license version 2.0",
+        "apache license version 2.0 january 2004 http www apache org licenses",
     ],
     "apache-compliance": [
         "you may not use this file except in compliance with the license",
@@ -53,11 +55,13 @@ SENTENCES = {
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
         "released under the gnu general public license version 3",
+        "gnu general public license version 3 29 june 2007",
     ],
     "gpl-2-name": [
         "gnu general public license version 2",
         "licensed under the gnu general public license version 2",
         "released under the gnu general public license version 2",
+        "gnu general public license version 2 june 1991",
     ],
     "gpl-redistribute-3": [
         "this program is free software you can redistribute it and or modify it under the terms"
@@ -81,6 +85,7 @@ SENTENCES = {
     "mpl-2-name": [
         "this source code form is subject to the terms of the mozilla public license v 2.0",
         "licensed under the mozilla public license version 2.0",
+        "mozilla public license version 2.0",
     ],
     "cc-by-4": [
         "licensed under cc by 4.0",
@@ -98,6 +103,7 @@ SENTENCES = {
     ],
     "cc0": [
         "licensed under cc0 1.0",
+        "cc0 1.0 universal",
         "this work is dedicated to the public domain",
     ],
     "all-rights-reserved": ["all rights reserved"],
@@ -126,26 +132,33 @@ RULES = [
 # A rule that another one includes: the longer one replaces it.
 REPLACED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 
-# A word that every known sentence has; other texts are not cut into sentences.
+# A word that every known sentence has; other texts are not searched.
 _TELLING = "licen[sc]e|redistribut|copyright|rights reserved|public domain|permission is"
 _SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/-])"
 
 
-def normalised_sentence(sentence: Column) -> Column:
-    """Lower case, letters, digits and inner points, single spaces."""
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\p{N})|(?<!\p{N})\.", " ")
-    return F.trim(F.regexp_replace(plain, " +", " "))
+def normalised_text(text: Column) -> Column:
+    """Lower case, letters, digits and inner points; one line feed between
+    sentences and one space between other words."""
+    cut = F.regexp_replace(text, _SENTENCE_END, "\x1e")
+    plain = F.regexp_replace(
+        F.lower(cut), r"[^\p{L}\p{N}.\x1e]+|\.(?!\p{N})|(?<!\p{N})\.", " "
+    )
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, " *\x1e[ \x1e]*", "\n"), " +", " "))
 
 
 def licence_sentences(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences of a text, in its order."""
-    known = F.create_map(
-        *[F.lit(x) for name, forms in sentences.items() for form in forms for x in (form, name)]
+    names = {form: name for name, forms in sentences.items() for form in forms}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    # Longer forms first: a shorter one may begin them.
+    forms = "|".join(
+        form.replace(".", r"\.").replace(" ", r"[ \n]") for form in sorted(names, key=len, reverse=True)
     )
-    found = F.transform(
-        F.split(text, _SENTENCE_END), lambda s: F.try_element_at(known, normalised_sentence(s))
+    found = F.regexp_extract_all(
+        normalised_text(text), F.lit(rf"(?<![^\n])(?:{forms})(?![^\n])"), F.lit(0)
     )
-    return F.filter(found, lambda name: name.isNotNull())
+    return F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
 
 
 def _follows_rule(names: Column, rule: list[str]) -> Column:

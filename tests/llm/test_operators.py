@@ -2,6 +2,7 @@
 addresses and chat turns here are made up for the tests."""
 
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -208,6 +209,46 @@ def test_licences_follow_ordered_sentences(spark):
     assert rows == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: ["MIT"], 3: []}
 
 
+GPL = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the"
+    " GNU General Public License as published by the Free Software Foundation{} either version {} of"
+    " the License, or (at your option) any later version."
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    " provided that the following conditions are met:"
+)
+CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+NOTICES = [
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("GPL-3.0", GPL.format(":", ",", 3)),
+    ("GPL-2.0", GPL.format(";", ";", 2)),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", f"{BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", CC.format("Attribution")),
+    ("CC-BY-SA-4.0", CC.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CC.format("Attribution-NonCommercial")),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nCopyright and Related Rights."),
+    ("proprietary", "Copyright 2020 A. Company. All rights reserved."),
+]
+
+
+def test_licences_of_official_notices(spark):
+    texts = []
+    for _, notice in NOTICES:
+        texts.append(notice)
+        for mark in ["", "# ", " * ", "// "]:
+            for width in [30, 70]:
+                lines = [x for part in notice.split("\n") for x in textwrap.wrap(part, width) or [""]]
+                texts.append("code = 1\n\n" + "\n".join(mark + line for line in lines) + "\n\ncode = 2")
+    rows = licences.scan_licences(docs_of(spark, texts + ["This is not the MIT License at all."])).collect()
+    found = {r["doc_id"]: r["licences"] for r in rows}
+    assert [found[k] for k in range(len(texts))] == [[NOTICES[k // 9][0]] for k in range(len(texts))]
+    assert found[len(texts)] == []
+
+
 def test_chats_keep_the_longest_log(spark, monkeypatch):
     monkeypatch.setattr(chat, "BLOCK_TURNS", 2)
     said = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", None), (None, "e")]
