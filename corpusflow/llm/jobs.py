@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpusflow.llm import (
     chat,
     exact_dedup,
+    fill_middle,
     licences,
     line_frequency,
     mixing,
@@ -148,3 +149,44 @@ def tokenizer_file() -> str:
 def rendered_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation that no longer one begins with, in chat markup."""
     return chat.format_chats(read_table(spark, tables_dir, CONVERSATIONS))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and digests
+    of the example and of the text restored from it."""
+    made = fill_middle.fill_in_middle(documents(spark, tables_dir))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+FILL_IN_MIDDLE_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS t, length(coalesce(text, '')) AS n,
+           list_transform([1, 9, 17, 25], lambda i:
+               ('0x' || substring(sha256('1:' || doc_id), i, 8))::BIGINT) AS h
+    FROM documents
+),
+cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(t, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+),
+parts AS (
+    SELECT *, substring(t, 1, a) AS p, substring(t, a + 1, b - a) AS m, substring(t, b + 1) AS s FROM cuts
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN a END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN b - a END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || p || '<S>' || s || '<M>' || m
+                        WHEN 'spm' THEN '<S>' || s || '<P>' || p || '<M>' || m ELSE t END) AS output_sha256,
+       sha256(t) AS restored_sha256
+FROM parts
+"""
