@@ -22,10 +22,12 @@ from corpusflow.llm import (
     near_dedup,
     packing,
     quality,
+    token_files,
     toxicity,
     url_reputation,
 )
 from corpusflow.llm.common import CONVERSATIONS, DOCUMENTS, LABELS
+from corpusflow.session import work_dir
 from corpusflow.sources.tables import PAGES, read_table
 
 # Labels of one document in three are kept for measuring the toxicity model.
@@ -33,6 +35,7 @@ HELD_OUT_FOLDS = 3
 HELD_OUT_FOLD = 1
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Host, path prefix and action of the fixed URL rules.
 URL_RULES = [
@@ -141,9 +144,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def rendered_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,3 +193,12 @@ SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN a END AS prefix_chars,
        sha256(t) AS restored_sha256
 FROM parts
 """
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to token files and read back: the place of each in the
+    whole stream of tokens, and a checksum of its ids."""
+    docs, folder = documents(spark, tables_dir), work_dir(spark, "token-files")
+    token_files.write_token_files(docs, tokenizer_file(BYTE_TOKENIZER), folder)
+    back = token_files.read_token_files(spark, folder)
+    return back.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
