@@ -21,6 +21,7 @@ from corpusflow.llm import (
     mixing,
     near_dedup,
     packing,
+    phrases,
     quality,
     token_files,
     toxicity,
@@ -202,3 +203,9 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(docs, tokenizer_file(BYTE_TOKENIZER), folder)
     back = token_files.read_token_files(spark, folder)
     return back.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = phrases.mine_phrases(documents(spark, tables_dir))
+    return found.drop("before", "after")
