@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -45,17 +46,22 @@ _BLOCK_BYTES = BLOCK_BITS // 8
 # Documents to a batch of results.
 _BATCH_DOCS = 1_000
 
-# Words whose ids a task remembers, and the longest of them.
-_REMEMBERED = 400_000
+# Words whose ids a worker remembers, and the longest of them.
+_REMEMBERED = 1_000_000
 _LONGEST = 40
 
-# How byte-level tokenizers split a text before they merge, for any text and for ASCII.
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split a text before they merge: letters, digits and other
+# characters apart, each with the space before it.
+_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{blanks}{letters}{digits}]+"
+    r"|[{blanks}]+(?![^{blanks}])|[{blanks}]+"
 )
-_ASCII_WORDS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+_WORDS = regex.compile(_SPLIT.format(letters=r"\p{L}", digits=r"\p{N}", blanks=r"\s"))
+# The same with the characters below U+0250 spelt out, which the faster engine can read.
+_LATIN_WORDS = re.compile(
+    _SPLIT.format(letters="A-Za-zªµºÀ-ÖØ-öø-\u024f", digits="0-9²³¹¼½¾", blanks="\t-\r \x85\xa0")
 )
+_BEYOND_LATIN = re.compile("[^\0-\u024f]")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -66,12 +72,6 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: str) -> Tokenizer:
-    """The tokenizer, loaded once per Python worker."""
-    return Tokenizer.from_str(model)
-
-
 class ByteLevelIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, merged when first asked for.
 
@@ -80,17 +80,21 @@ class ByteLevelIds(dict):
 
     def __init__(self, model: str):
         super().__init__()
-        self._tokenizer = _loaded(model)
+        self._tokenizer = Tokenizer.from_str(model)
         self._merge = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
+        self._space = self._letters[ord(" ")]
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._codes = [pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
 
-    @staticmethod
-    def _numbers(ids: list[int]) -> bytes:
-        return pack(f"<{len(ids)}I", *ids)
+    def _numbers(self, ids: list[int]) -> bytes:
+        return b"".join([self._codes[i] for i in ids])
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self._letters)
+        if word.isascii() and word.isprintable():
+            letters = word.replace(" ", self._space)
+        else:
+            letters = word.encode().decode("latin-1").translate(self._letters)
         ids = self._numbers([token.id for token in self._merge(letters)])
         if len(word) <= _LONGEST:
             if len(self) >= _REMEMBERED:
@@ -102,10 +106,16 @@ class ByteLevelIds(dict):
         """The ids of ``text``; one that names a special token takes the full path."""
         if any(token in text for token in self._added):
             return self._numbers(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        words = _ASCII_WORDS if text.isascii() else _WORDS
+        words = _WORDS if _BEYOND_LATIN.search(text) else _LATIN_WORDS
         return b"".join(map(self.__getitem__, words.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def _word_ids(model: str) -> ByteLevelIds:
+    """The words that a Python worker remembers from one task to the next."""
+    return ByteLevelIds(model)
+
+
 def encoded(doc_ids: list[int], texts: list[bytes]) -> bytes:
     """The content of one file: ``texts`` are the 32-bit ids of each document."""
     ids = np.frombuffer(b"".join(texts), "<u4")
@@ -206,7 +216,7 @@ def write_token_files(
     names = ["file", "part", "number", "n_docs", "n_tokens"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, context = ByteLevelIds(model), TaskContext.get()
+        words, context = _word_ids(model), TaskContext.get()
         part, attempt = context.partitionId(), context.taskAttemptId()
         doc_ids, texts, size, number = [], [], 0, 0
 
@@ -260,7 +270,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for first in range(0, file.n_docs, _BATCH_DOCS):
                     some = slice(first, first + _BATCH_DOCS)
                     starts, stops = ends[:-1][some], ends[1:][some]
-                    ids = [file.tokens(a, b).tobytes() for a, b in zip(starts.tolist(), stops.tolist())]
+                    tokens = file.tokens(int(starts[0]), int(stops[-1])).tobytes()
+                    bounds = (np.append(starts, stops[-1]) - starts[0]) * ID_BYTES
+                    ids = [tokens[a:b] for a, b in pairwise(bounds.tolist())]
                     columns = [
                         pa.array(doc_ids[some], mask=doc_ids[some] == NO_ID),
                         pa.array(base + starts),
