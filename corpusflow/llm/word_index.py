@@ -20,17 +20,33 @@ import pyarrow.parquet as pq
 DEPTH = 8
 
 
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` in ascending order and the places they had, equal ones by place.
+
+    Sorting numbers that end in their place is several times as fast as sorting places;
+    it needs keys that leave room for them.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    both = keys << bits
+    both |= np.arange(len(keys))
+    both.sort()
+    return both >> bits, both & ((1 << bits) - 1)
+
+
 def _suffix_order(text: np.ndarray) -> np.ndarray:
     """Places of ``text`` in the order of the ``DEPTH`` words that begin there."""
     rank, width = text.astype(np.int64), 1
     while True:
-        later = np.zeros_like(rank)
-        later[:-width] = rank[width:]
-        pairs = rank * (int(rank.max(initial=0)) + 1) + later
+        pairs = rank * (int(rank.max(initial=0)) + 1)
+        pairs[:-width] += rank[width:]
+        ordered, order = _in_order(pairs)
         width *= 2
         if width >= DEPTH:
-            return np.argsort(pairs, kind="stable")
-        rank = np.unique(pairs, return_inverse=True)[1]
+            return order
+        rank[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) > 0)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -44,18 +60,23 @@ class _Direction:
 
     def __init__(self, transform: np.ndarray):
         self.transform = transform.astype(np.int64)
-        order = np.argsort(self.transform, kind="stable")
-        self._size = len(transform)
-        self._places = self.transform[order] * self._size + order
+        self.size = len(transform)
+        self._places = self.transform * self.size + np.arange(self.size)
+        self._places.sort()
 
     def step(self, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Bounds of the intervals that result from putting ``words`` in front."""
-        return np.searchsorted(self._places, words * self._size + bounds)
+        wanted = words * self.size + bounds
+        # Neighbouring searches run through the same memory when they come in order.
+        order = np.argsort(wanted)
+        found = np.empty_like(order)
+        found[order] = np.searchsorted(self._places, wanted[order])
+        return found
 
     def intervals(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The interval of each row of ``phrases``, read from its last word to its first."""
         low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), self._size)
+        high = np.full(len(phrases), self.size)
         for words in phrases.T[::-1]:
             low, high = self.step(low, words), self.step(high, words)
         return low, high
@@ -118,6 +139,7 @@ class WordIndex:
         from_end = self._before.step(low[owners], words)
         right_low, right_high = self._after.intervals(phrases[:, ::-1])
         ahead, next_words, _, smaller = self._after.neighbours(right_low, right_high)
-        from_start = (low[ahead] + smaller)[next_words > 0]
-        kept = (words > 0) & np.isin(from_end, from_start)
+        from_start = np.zeros(self._before.size, bool)
+        from_start[(low[ahead] + smaller)[next_words > 0]] = True
+        kept = (words > 0) & from_start[from_end]
         return Extensions(owners[kept], words[kept], counts[kept])
