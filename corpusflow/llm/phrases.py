@@ -98,27 +98,27 @@ def _indexer(folder: str, shard_words: int):
 def _extender(folder: str):
     """Extends the frequent phrases of a shard by one word.
 
-    A group holds the shard's frequent words with their numbers there, and the phrases
-    to extend, which have no number.
+    The first groups hold the shard's frequent words with their numbers there, which are
+    kept in a file beside its index; later ones hold the phrases to extend.
     """
 
     def extend(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        numbers = group["number"].to_numpy(zero_copy_only=False)
-        is_word = group["number"].is_valid().to_numpy()
-        ids = np.frombuffer(b"".join(group["phrase"].filter(is_word).to_pylist()), ">u4")
-        own_numbers = numbers[is_word].astype(np.int64)
-        by_id = np.argsort(ids)
-        longer = group["phrase"].filter(~is_word)
-        phrases = np.frombuffer(b"".join(longer.to_pylist()), ">u4")
-        phrases = phrases.reshape(len(longer), -1) if len(longer) else phrases.reshape(0, 1)
-        local = own_numbers[by_id][np.searchsorted(ids[by_id], phrases)]
+        ids = np.frombuffer(b"".join(group["phrase"].to_pylist()), ">u4")
+        phrases = ids.reshape(len(group), -1)
+        if "number" in group.column_names:
+            known = np.stack([ids, group["number"].to_numpy()]).astype(np.int64)
+            known = known[:, np.argsort(known[0])]
+            storage.write_file(f"{folder}/{shard}-words", known.tobytes())
+        else:
+            known = np.frombuffer(storage.read_file(f"{folder}/{shard}-words"), np.int64)
+            known = known.reshape(2, -1)
+        local = known[1][np.searchsorted(known[0], phrases)]
         found = WordIndex.unpacked(storage.read_file(f"{folder}/{shard}")).extended(local)
-        id_of = np.zeros(own_numbers.max(initial=0) + 1, ">u4")
-        id_of[own_numbers] = ids
+        id_of = np.zeros(known[1].max() + 1, ">u4")
+        id_of[known[1]] = known[0]
         words = np.column_stack([id_of[found.word], phrases[found.phrase]]).astype(">u4")
-        size = words.shape[1] * _ID_BYTES
-        offsets = pa.array(np.arange(len(words) + 1) * size, pa.int32())
+        offsets = pa.array(np.arange(len(words) + 1) * words.shape[1] * _ID_BYTES, pa.int32())
         buffers = [None, offsets.buffers()[1], pa.py_buffer(words.tobytes())]
         return pa.table(
             {
@@ -178,18 +178,12 @@ def frequent_phrases(
     phrase = F.unhex(F.lpad(F.hex("id"), 2 * _ID_BYTES, "0"))
     words = cut_lineage(numbered.join(sizes, "lang").withColumn("phrase", phrase).drop("id"))
 
-    known = shard_words_table.join(words, ["lang", "word"]).select("shard", "phrase", "number")
-    known.write.parquet(f"{folder}/known-words")
-    known = spark.read.parquet(f"{folder}/known-words")
     # Frequent words are the phrases that the first step extends.
-    phrases = known.select("shard", "phrase")
+    phrases = shard_words_table.join(words, ["lang", "word"]).select("shard", "phrase", "number")
     found = words.select("phrase", "total")
     for length in range(2, max_words + 1):
-        groups = known.unionByName(
-            phrases.select("shard", "phrase", F.lit(None).cast("bigint").alias("number"))
-        )
         longer = (
-            groups.repartition(n_shards, "shard")
+            phrases.repartition(n_shards, "shard")
             .groupBy("shard")
             .applyInArrow(
                 _extender(f"{folder}/indexes"), "phrase binary, shard bigint, found bigint"
@@ -200,8 +194,9 @@ def frequent_phrases(
         longer.withColumn("total", total).filter(F.col("total") >= min_count).select(
             "phrase", "shard", "total"
         ).write.parquet(path)
-        phrases = spark.read.parquet(path)
-        found = found.unionByName(phrases.groupBy("phrase").agg(F.max("total").alias("total")))
+        kept = spark.read.parquet(path)
+        phrases = kept.select("shard", "phrase")
+        found = found.unionByName(kept.groupBy("phrase").agg(F.max("total").alias("total")))
     return words.select("lang", "word", "phrase", "n"), found
 
 
