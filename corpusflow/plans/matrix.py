@@ -22,6 +22,8 @@ from corpusflow.sources.tables import (
     CLUSTER_RUNS,
     EMBEDDINGS,
     MATRIX_DOCS,
+    SPEECH_DOCS,
+    SPEECH_WEIGHTS,
     TERM_WEIGHTS,
     VOCABULARY,
     read_table,
@@ -117,21 +119,30 @@ def dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def speech_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cells and rows of the matrix of single speeches."""
+    return read_table(spark, tables_dir, SPEECH_WEIGHTS), read_table(spark, tables_dir, SPEECH_DOCS)
+
+
 def hdbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HDBSCAN under cosine distance (min_cluster_size 10, min_samples 5),
-    exact up to 64 distinct forest weights."""
+    """The debates that single speeches belong to, by HDBSCAN under cosine distance
+    (min_cluster_size 10, min_samples 5)."""
+    cells, docs = speech_matrix(spark, tables_dir)
+    return K.hdbscan(cells, docs, 10, 5, n_features(spark, tables_dir))
+
+
+def hdbscan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same clustering of the saved document matrix, whose rows have true labels."""
     return K.hdbscan(
-        matrix_cells(spark, tables_dir), matrix_docs(spark, tables_dir), 10, 5, 64,
+        matrix_cells(spark, tables_dir), matrix_docs(spark, tables_dir), 10, 5,
         n_features(spark, tables_dir),
     )
 
 
 def hdbscan_quantile_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HDBSCAN evaluated at 16 quantile distance levels of the spanning forest."""
-    return K.hdbscan(
-        matrix_cells(spark, tables_dir), matrix_docs(spark, tables_dir), 10, 5, 16,
-        n_features(spark, tables_dir),
-    )
+    """Speeches clustered at 16 quantile distance levels of the spanning forest."""
+    cells, docs = speech_matrix(spark, tables_dir)
+    return K.hdbscan_ladder(cells, docs, 10, 5, 16, n_features(spark, tables_dir))
 
 
 GMM_DIMENSIONS = 10
@@ -186,7 +197,7 @@ def compare_clusterings(spark: SparkSession, tables_dir: str) -> DataFrame:
         [
             ("kmeans", kmeans),
             ("dbscan", dbscan),
-            ("hdbscan", hdbscan),
+            ("hdbscan", hdbscan_documents),
             ("gaussian_mixture", gaussian_mixture),
         ]
     ):

@@ -12,6 +12,8 @@ BASE_CORPUS = "base_corpus"
 MATRIX_DOCS = "matrix_docs"
 TERM_WEIGHTS = "term_weights"
 VOCABULARY = "vocabulary"
+SPEECH_DOCS = "speech_docs"
+SPEECH_WEIGHTS = "speech_weights"
 CLUSTER_RUNS = "cluster_runs"
 PAGES = "pages"
 EMBEDDINGS = "embeddings"

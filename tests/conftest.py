@@ -8,7 +8,7 @@ from corpusflow.session import get_spark
 
 TABLES = (
     "transcript_files base_corpus matrix_docs term_weights vocabulary cluster_runs "
-    "pages embeddings"
+    "pages embeddings speech_docs speech_weights"
 ).split()
 
 
