@@ -52,3 +52,16 @@ def open_file(path: str) -> pa.NativeFile:
 def read_file(path: str) -> pa.Buffer:
     with open_file(path) as file:
         return file.read_buffer()
+
+
+def list_folder(path: str) -> list[fs.FileInfo]:
+    """What lies directly in a folder, by name; nothing if there is no such folder."""
+    files, place = file_system(path)
+    found = files.get_file_info(fs.FileSelector(place, allow_not_found=True))
+    return sorted(found, key=lambda info: info.base_name)
+
+
+def remove_folder(path: str) -> None:
+    """Removes a folder with all it holds. Callers pass only folders that they made."""
+    files, place = file_system(path)
+    files.delete_dir(place)

@@ -7,12 +7,12 @@ DataFrame, so stages hand data to each other through shared storage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, LongType, StringType
 
+from corpusflow.sources import storage
+
 # CSV options that keep text byte for byte: quote with '"', escape quotes by
 # doubling, keep leading and trailing white space, allow multi-line values.
 # The writer quotes an empty string, so it reads back as '' and not null.
@@ -49,45 +49,38 @@ def write_text_folder(docs: DataFrame, path: str, name_col: str = "filename",
                       text_col: str = "text") -> None:
     """One UTF-8 file per row under ``path``, named by ``name_col``.
 
-    Spark's text writer cannot choose file names, so each partition writes
-    its own files onto the shared folder; re-running a task overwrites the
-    same files, which keeps retries idempotent. ``docs`` must hold one row
-    per name (see ``latest_per_name``).
+    Spark's text writer cannot choose file names, so tasks write the files themselves,
+    to whatever storage ``path`` names. A repeated task replaces its files by equal
+    ones. ``docs`` must hold one row per name (see ``latest_per_name``).
     """
 
     def write_partition(rows):
-        os.makedirs(path, exist_ok=True)
         for row in rows:
-            target = os.path.join(path, row[name_col])
-            tmp = target + ".part"
-            with open(tmp, "wb") as handle:
-                handle.write(row[text_col].encode("utf-8"))
-            os.replace(tmp, target)
+            storage.write_file(f"{path}/{row[name_col]}", row[text_col].encode("utf-8"))
 
-    os.makedirs(path, exist_ok=True)
+    storage.make_folder(path)
     docs.select(name_col, text_col).foreachPartition(write_partition)
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """``(filename, text)`` for every file directly in ``path``, byte-exact.
 
-    Spark's file sources skip empty files and names starting with '_' or
-    '.', so the folder is listed by name and the files are read inside tasks
-    (one Arrow batch of names per task) instead.
+    Spark's file sources skip empty files and names starting with '_' or '.', so only
+    the names are listed here, and tasks read the files.
     """
-    names = sorted(
-        n for n in os.listdir(path)
-        if os.path.isfile(os.path.join(path, n)) and not n.endswith(".part")
-    )
+    names = [
+        info.base_name for info in storage.list_folder(path)
+        if info.is_file and not info.base_name.endswith(".part")
+    ]
     listing = spark.createDataFrame([(n,) for n in names], "filename string")
     n_parts = max(1, min(len(names) // 256 + 1, spark.sparkContext.defaultParallelism * 4))
 
     def read(batches):
         for batch in batches:
-            texts = []
-            for name in batch["filename"]:
-                with open(os.path.join(path, name), "rb") as handle:
-                    texts.append(handle.read().decode("utf-8"))
+            texts = [
+                storage.read_file(f"{path}/{name}").to_pybytes().decode("utf-8")
+                for name in batch["filename"]
+            ]
             yield batch.assign(text=texts)
 
     return listing.repartition(n_parts).mapInPandas(read, "filename string, text string")

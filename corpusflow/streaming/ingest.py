@@ -2,14 +2,14 @@
 
 Deliveries arrive as a stream of rows ``(file_id, folder, filename, content,
 size_bytes, ingested_at)``. Each micro-batch is filtered, decoded,
-deduplicated and appended with ``foreachBatch`` to a Parquet corpus table
-as its own delta. Readers keep, per name, the version with the greatest
-``(ingested_at, file_id)`` over all deltas, so a repeated row changes
+deduplicated and appended with ``foreachBatch`` to a ``CorpusTable`` as its
+own folder. Readers keep, per name, the version with the greatest
+``(ingested_at, file_id)`` over all of them, so a repeated row changes
 nothing and a late row never replaces a newer version: the final table is
 the same for any split into batches and for any stop and restart. The
 streaming checkpoint records which input files were committed, so a restart
 neither loses nor repeats a batch; a batch replayed after a crash rewrites
-its own delta.
+its own folder.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import transcripts as C
-from corpusflow.operators.corpus import latest_per_key
 from corpusflow.session import work_dir
 from corpusflow.sources.files import decode_documents, matches_glob
-from corpusflow.sources.tables import TRANSCRIPT_FILES
+from corpusflow.sources.tables import TRANSCRIPT_FILES, read_table
+from corpusflow.streaming.corpus_table import CorpusTable
 
 CORPUS_COLUMNS = ["filename", "folder", "file_id", "text", "ingested_at"]
 
@@ -50,36 +50,10 @@ def decoded_batch(batch: DataFrame) -> DataFrame:
     return decode_documents(listed, "skip").select(*CORPUS_COLUMNS)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Adds one batch to the corpus table.
-
-    The table is a folder of per-batch deltas ``batch=<id>``, each holding
-    the batch's own latest version per name, so a batch costs work in
-    proportion to its own size. A batch replayed after a failure overwrites
-    its own delta, which keeps the write idempotent.
-    """
-    latest_per_key(batch, "filename").select(*CORPUS_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_dir}/batch={batch_id}"
-    )
-
-
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The corpus table: per name, the greatest ``(ingested_at, file_id)`` over
-    all deltas (a partial aggregate, so no delta is gathered in one task)."""
-    deltas = spark.read.parquet(table_dir).drop("batch")
-    return latest_per_key(deltas.select(*CORPUS_COLUMNS), "filename").select(*CORPUS_COLUMNS)
-
-
-def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
-    """Writes the resolved table to ``target_dir`` as one delta, for readers
-    that want a single version; the stream keeps appending to ``table_dir``."""
-    read_latest(spark, table_dir).write.mode("errorifexists").parquet(f"{target_dir}/batch=0")
-
-
 def run_ingest(
     spark: SparkSession,
     source_dir: str,
-    table_dir: str,
+    table: CorpusTable,
     checkpoint: str,
     transform=decoded_batch,
     file_glob: str = "*.parquet",
@@ -88,7 +62,7 @@ def run_ingest(
     """Processes everything available in the stream, then stops."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, transform(batch), table_dir, batch_id)
+        table.append(transform(batch), batch_id)
 
     query = (
         delivery_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -107,10 +81,31 @@ def ingest_transcript_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     restart) and the final table is returned.
     """
     out = work_dir(spark, "ingest-stream")
-    glob = f"{TRANSCRIPT_FILES}.parquet"
-    run_ingest(spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", file_glob=glob)
-    run_ingest(spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", file_glob=glob)
-    return read_latest(spark, f"{out}/corpus")
+    table, glob = CorpusTable(spark, f"{out}/corpus"), f"{TRANSCRIPT_FILES}.parquet"
+    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", file_glob=glob)
+    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", file_glob=glob)
+    return table.read()
+
+
+def compact_corpus_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus table after two runs of ingestion with a compaction after each.
+
+    The deliveries arrive in two halves, the second one after the first compaction, and
+    ingestion resumes from its checkpoint. Each run takes its half in several batches.
+    """
+    out = work_dir(spark, "compacted-stream")
+    arriving, table = f"{out}/arriving", CorpusTable(spark, f"{out}/corpus")
+    files = read_table(spark, tables_dir, TRANSCRIPT_FILES)
+    quarter = F.pmod(F.xxhash64("file_id"), F.lit(4))
+    for half in ((0, 1), (2, 3)):
+        for number in half:
+            files.filter(quarter == number).write.mode("append").parquet(arriving)
+        n_files = len(spark.read.parquet(arriving).inputFiles())
+        run_ingest(
+            spark, arriving, table, f"{out}/checkpoint", max_files_per_trigger=max(1, n_files // 4)
+        )
+        table.compact()
+    return table.read()
 
 
 def cleaned_batch(batch: DataFrame) -> DataFrame:
@@ -131,11 +126,9 @@ def cleaned_batch(batch: DataFrame) -> DataFrame:
 def stream_clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """US transcripts cleaned as they arrive; the latest cleaned version per name."""
     out = work_dir(spark, "clean-stream")
-    glob = f"{TRANSCRIPT_FILES}.parquet"
-    run_ingest(
-        spark, tables_dir, f"{out}/corpus", f"{out}/checkpoint", cleaned_batch, file_glob=glob
-    )
-    return read_latest(spark, f"{out}/corpus")
+    table, glob = CorpusTable(spark, f"{out}/corpus"), f"{TRANSCRIPT_FILES}.parquet"
+    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", cleaned_batch, file_glob=glob)
+    return table.read()
 
 
 # --- DuckDB restatement --------------------------------------------------------
