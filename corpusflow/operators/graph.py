@@ -85,76 +85,86 @@ def connected_components(
     ).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def minimum_spanning_forest(
-    edges: DataFrame, weight: str = "weight", max_rounds: int = 64
-) -> DataFrame:
-    """``(a, b, weight)`` with a < b: a minimum spanning forest of ``edges``.
+def _merged(picks: DataFrame) -> DataFrame:
+    """``(node, component)`` when every node joins the one it picked.
 
-    Borůvka rounds: every component picks its lightest outgoing edge under
-    the total order (weight, a, b), which makes the picks cycle-free; picked
-    edges join the forest and components merge through
-    ``connected_components``. Each round at least halves the number of
-    components that still have outgoing edges.
+    Picks of a minimum edge close no cycles but those of two nodes that pick each other;
+    the smaller of the two becomes the root. Pointers then double their reach in every
+    round.
+    """
+    back = picks.select(F.col("node").alias("up"), F.col("up").alias("_up"))
+    pointers = picks.join(back, "up").select(
+        "node",
+        F.when((F.col("_up") == F.col("node")) & (F.col("node") < F.col("up")), F.col("node"))
+        .otherwise(F.col("up"))
+        .alias("up"),
+    )
+    pointers = cut_lineage(pointers)
+    while True:
+        further = pointers.select(F.col("node").alias("up"), F.col("up").alias("_up"))
+        furthest = pointers.select(F.col("node").alias("_up"), F.col("up").alias("_top"))
+        # Two jumps a round, so that fewer rounds have to be stored.
+        pointers = cut_lineage(
+            pointers.join(further, "up")
+            .join(furthest, "_up")
+            .select("node", F.col("_top").alias("up"), (F.col("_top") != F.col("up")).alias("moved"))
+        )
+        if pointers.filter("moved").isEmpty():
+            return pointers.select("node", F.col("up").alias("component"))
+
+
+def spanning_forest_with_components(
+    edges: DataFrame, weight: str = "weight", max_rounds: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """A minimum spanning forest ``(a, b, weight)`` with a < b, and the tree
+    ``(node, component)`` of every node with an edge.
+
+    Borůvka rounds: every component picks its lightest outgoing edge under the total
+    order (weight, a, b), which makes the picks cycle-free; picked edges join the forest
+    and their components merge. Each round at least halves the number of components
+    that still have outgoing edges, and only edges between components go on.
     """
-    e = (
+    left = cut_lineage(
         edges.select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col(weight).alias("w")
         )
         .filter(F.col("a") != F.col("b"))
         .groupBy("a", "b")
         .agg(F.min("w").alias("w"))
-        .checkpoint()
+        .select("a", "b", "w", F.col("a").alias("ca"), F.col("b").alias("cb"))
     )
-    spark = e.sparkSession
-    forest = spark.createDataFrame([], "a long, b long, w double")
-    labels = None  # node -> component; absent means the node is its own component
+    ends = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    labels = ends.withColumn("component", F.col("node"))
+    forest = left.select("a", "b", "w").limit(0)
     for _ in range(max_rounds):
-        if labels is None:
-            tagged = e.select("a", "b", "w", F.col("a").alias("ca"), F.col("b").alias("cb"))
-        else:
-            la = labels.select(F.col("node").alias("a"), F.col("component").alias("_la"))
-            lb = labels.select(F.col("node").alias("b"), F.col("component").alias("_lb"))
-            tagged = (
-                e.join(la, "a", "left")
-                .join(lb, "b", "left")
-                .select(
-                    "a",
-                    "b",
-                    "w",
-                    F.coalesce("_la", "a").alias("ca"),
-                    F.coalesce("_lb", "b").alias("cb"),
-                )
-            )
-        crossing = tagged.filter(F.col("ca") != F.col("cb")).persist()
-        if crossing.isEmpty():
-            crossing.unpersist()
-            break
+        if left.isEmpty():
+            return forest.select("a", "b", F.col("w").alias("weight")), labels
         key = F.struct("w", "a", "b")
-        picks = (
-            crossing.select(F.col("ca").alias("c"), key.alias("k"))
-            .unionByName(crossing.select(F.col("cb").alias("c"), key.alias("k")))
-            .groupBy("c")
-            .agg(F.min("k").alias("k"))
-            .select("k.w", "k.a", "k.b")
-            .distinct()
+        picks = cut_lineage(
+            left.select(F.col("ca").alias("node"), F.col("cb").alias("up"), key.alias("k"))
+            .unionByName(left.select(F.col("cb").alias("node"), F.col("ca").alias("up"), key.alias("k")))
+            .groupBy("node")
+            .agg(F.min(F.struct("k", "up")).alias("best"))
+            .select("node", "best.up", "best.k")
         )
-        chosen = picks.join(crossing.select("a", "b", "ca", "cb"), ["a", "b"]).checkpoint()
-        forest = cut_lineage(forest.unionByName(chosen.select("a", "b", "w")))
-        merged = connected_components(chosen.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-        if labels is None:
-            labels = merged.select("node", "component")
-        else:
-            relabel = merged.select(F.col("node").alias("component"), F.col("component").alias("_new"))
-            labels = labels.join(relabel, "component", "left").select(
-                "node", F.coalesce("_new", "component").alias("component")
-            )
-            # Components that were single nodes until now get labels too.
-            labels = labels.unionByName(
-                merged.join(labels.select(F.col("node").alias("_n")), F.col("node") == F.col("_n"), "left_anti")
-                .select("node", "component")
-            )
-        labels = cut_lineage(labels)
-        crossing.unpersist()
-    else:
-        raise RuntimeError(f"spanning forest did not converge in {max_rounds} rounds")
-    return forest.select("a", "b", F.col("w").alias("weight"))
+        forest = forest.unionByName(picks.select("k.a", "k.b", "k.w").distinct())
+        merged = _merged(picks.select("node", "up"))
+        to = merged.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+        labels = labels.join(to, "component", "left").select(
+            "node", F.coalesce("_to", "component").alias("component")
+        )
+        sides = [merged.select(F.col("node").alias(c), F.col("component").alias(f"_{c}")) for c in ("ca", "cb")]
+        left = cut_lineage(
+            left.join(sides[0], "ca")
+            .join(sides[1], "cb")
+            .filter(F.col("_ca") != F.col("_cb"))
+            .select("a", "b", "w", F.col("_ca").alias("ca"), F.col("_cb").alias("cb"))
+        )
+    raise RuntimeError(f"spanning forest did not converge in {max_rounds} rounds")
+
+
+def minimum_spanning_forest(
+    edges: DataFrame, weight: str = "weight", max_rounds: int = 64
+) -> DataFrame:
+    """``(a, b, weight)`` with a < b: a minimum spanning forest of ``edges``."""
+    return spanning_forest_with_components(edges, weight, max_rounds)[0]

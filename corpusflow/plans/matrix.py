@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import clustering as K
 from corpusflow.operators import evaluation as E
-from corpusflow.operators import graph as G
 from corpusflow.operators import layout as L
 from corpusflow.operators import similarity as S
 from corpusflow.operators.corpus import encode_labels
+from corpusflow.operators.reachability import reachability_forest
 from corpusflow.sources.tables import (
     CLUSTER_RUNS,
     EMBEDDINGS,
@@ -100,7 +100,10 @@ def mutual_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minimum_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A minimum spanning forest of the mutual-reachability graph."""
-    return G.minimum_spanning_forest(mutual_reachability(spark, tables_dir))
+    return reachability_forest(
+        matrix_cells(spark, tables_dir), matrix_docs(spark, tables_dir), 5,
+        n_features(spark, tables_dir),
+    )
 
 
 # --- clustering ---------------------------------------------------------------
