@@ -54,8 +54,7 @@ def tokenize(text: Column) -> Column:
 
 def remove_stopwords(tokens: Column, words=ENGLISH_STOP_WORDS) -> Column:
     """Drops stop words, keeping order and repeats of every other token."""
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(*words))
 
 
 def starts_with_prefix(name: Column, prefix: str) -> Column:
