@@ -30,7 +30,7 @@ BOILERPLATE_PHRASES = (
 # A whole (stripped) line that is a written weekday date such as
 # 'Friday, May 3, 2024'. The date itself is not validated.
 DATE_LINE = (
-    rf"\A{WS}*(?:Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day,{WS}+[\p{{L}}\p{{N}}_]+"
+    rf"\A{WS}*(?:Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday),{WS}+[\p{{L}}\p{{N}}_]+"
     rf"{WS}+\p{{Nd}}+,{WS}+\p{{Nd}}{{4}}{WS}*\z"
 )
 
@@ -38,14 +38,14 @@ DATE_LINE = (
 # so every following word of two or more letters is taken for the name. The
 # possessive repeat keeps the matcher's stack flat on long texts.
 SPEAKER_PREFIX = (
-    rf"(?imd)(^|\n){WS}*M(?:s|rs|r)\.{WS}*(?:[a-z]{{2,}}(?:{WS}+[a-z]{{2,}})*+"
+    rf"(?imd)(^|\n){WS}*(?:Ms|Mrs|Mr)\.{WS}*(?:[a-z]{{2,}}(?:{WS}+[a-z]{{2,}})*+"
     rf"|[a-z](?:{WS}+of{WS}+[a-z]+)?)\.?(?:{WS}*Mr\.{WS}*Speaker[,.]?)?{WS}*"
 )
 SPEAKER_PREFIX_REPLACEMENT = "$1"
 
 # A short title-led clause at a line start, up to and including its end mark.
 HONORIFIC_CLAUSE = (
-    rf"(?md)(^|\n){WS}*(?:Dr\.|Deputy|Superintendent|His{WS}+valiant|Charles|M(?:s|rs|r)\.)"
+    rf"(?md)(^|\n){WS}*(?:Dr\.|Deputy|Superintendent|His{WS}+valiant|Charles|Ms\.|Mrs\.|Mr\.)"
     rf"{WS}+[A-Z][a-z]+(?:{WS}+of{WS}+[A-Z][a-z]+)?{WS}*[^.?!]{{10,100}}({WS}*[.?!])"
 )
 HONORIFIC_CLAUSE_REPLACEMENT = "$1$2"
