@@ -18,6 +18,12 @@ from corpusflow.session import cut_lineage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Labels under which the registries of many countries give out names, as in 'co.uk'.
+COUNTRY_REGISTRIES = (
+    "ac co com edu firm gen go gob gouv gov govt gv id ind info lg ltd me mil ne net nhs nom "
+    "or org plc police pro res sch school web"
+).split()
+
 # Weight of a prior in pages: limits of the estimate.
 PRIOR_PAGES = (2.0, 1_000.0)
 # Standard deviations below the posterior mean at which a host is judged.
@@ -50,9 +56,20 @@ def has_broken_text(html: Column) -> Column:
     return F.when(characters > 0, symbols > MAX_SYMBOL_SHARE * characters)
 
 
-def parent_names(host: Column, labels: int) -> Column:
-    """The last ``labels`` labels of a host name."""
-    return F.substring_index(host, ".", -labels)
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The registered domain of a host and the public suffix that it was taken under.
+
+    The suffix is the last label, or the last two where a country's registry gives out
+    names below them; the domain is one label more. A port counts to neither, and a
+    numeric address is a domain of its own without a suffix.
+    """
+    name = F.regexp_replace(host, r":[0-9]*\z", "")
+    last_two = F.substring_index(name, ".", -2)
+    below_registry = last_two.rlike(rf"\A(?:{'|'.join(COUNTRY_REGISTRIES)})\.[a-z]{{2}}\z")
+    numeric = name.rlike(r"\A(?:[0-9]+(?:\.[0-9]+){3}|\[.*)\z")
+    domain = F.when(below_registry, F.substring_index(name, ".", -3)).otherwise(last_two)
+    suffix = F.when(below_registry, last_two).otherwise(F.substring_index(name, ".", -1))
+    return F.when(numeric, name).otherwise(domain), F.when(numeric, "").otherwise(suffix)
 
 
 def _host_and_parents(host: Column) -> Column:
@@ -114,14 +131,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     ``bad_low`` its lower bound. Without any label every host has the even
     prior.
     """
+    domain, suffix = registered_domain(F.col("host"))
     counts = cut_lineage(
         outcomes.groupBy("host").agg(
             F.count("bad").cast("double").alias("n"),
             F.sum(F.coalesce("bad", F.lit(False)).cast("double")).alias("bad"),
         )
-    ).withColumns(
-        {"domain": parent_names(F.col("host"), 2), "suffix": parent_names(F.col("host"), 1)}
-    )
+    ).withColumns({"domain": domain, "suffix": suffix})
     overall = counts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("share")).first()["share"]
 
     def posterior(level: DataFrame) -> tuple[DataFrame, float]:
