@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from corpusflow.llm import chat, exact_dedup, licences, line_frequency, mixing
+from corpusflow.llm import chat, exact_dedup, licences, line_frequency, linear, mixing
 from corpusflow.llm import near_dedup, packing, quality, toxicity, url_reputation
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, hash string"
@@ -201,6 +201,31 @@ def test_url_rules_and_reputation(spark):
     assert {rows[i]["verdict"] for i in range(46, 86)} == {"allow"}
 
 
+def test_registered_domains(spark):
+    want = {
+        "a.b.example.org": ("example.org", "org"), "www.shop.co.uk": ("shop.co.uk", "co.uk"),
+        "co.uk": ("co.uk", "co.uk"), "shop.com.au:8080": ("shop.com.au", "com.au"), "": ("", ""),
+        "10.0.0.1:80": ("10.0.0.1", ""), "localhost": ("localhost", "localhost"), "x.co.de.com": ("de.com", "com"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    rows = hosts.select("host", *url_reputation.registered_domain(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == want
+
+
+def test_sites_under_one_country_registry_are_judged_apart(spark):
+    # Made-up hosts: one registered domain full of spam, many good ones beside it.
+    urls = [f"http://h{k}.spam.co.uk/{n}" for k in range(10) for n in range(5)]
+    urls += [f"http://site{k}.co.uk/{n}" for k in range(60) for n in range(5)]
+    urls += ["http://new.spam.co.uk/", "http://new.co.uk/", "http://new.co.uk/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame([], "rule_host string, rule_path string, action string")
+    bad = F.when(~F.col("url").contains("/new."), F.col("url").contains("spam"))
+    found = url_reputation.filter_urls(pages, rules, bad)
+    rows = {r["page_id"]: r["verdict"] for r in found.collect()}
+    assert [rows[i] for i in range(len(urls))] == ["block"] * 50 + ["allow"] * 300 + ["block", "allow", "allow"]
+    assert url_reputation.filter_urls(pages.limit(0), rules, bad).count() == 0
+
+
 def test_licences_follow_ordered_sentences(spark):
     use = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     name = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
@@ -299,6 +324,39 @@ def test_quality_on_held_out_documents(spark):
     assert {r["score"] for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_every_unlabelled_document_takes_part_in_co_training(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    good = [k % 2 for k in range(200)]
+    texts = [t if y else t.replace(" ", " | ") for t, y in zip(made_up_speech(rng, 200), good)]
+    labels = spark.createDataFrame([(k, y) for k, y in enumerate(good) if k < 80], "doc_id long, quality int")
+    told = []
+    exchange = quality.exchanged_labels
+
+    def watched(views, models, limits):
+        everything = [(np.inf, np.inf)] * 2
+        told.append((views.count(), [n for n, _, _ in exchange(views, models, everything)]))
+        return exchange(views, models, limits)
+
+    monkeypatch.setattr(quality, "exchanged_labels", watched)
+    # A rare source without labels, whose good documents carry a mark of their own.
+    rare = [t + " zq zq zq zq" for t in made_up_speech(rng, 30)]
+    alone = docs_of(spark, texts)
+    both = docs_of(spark, texts + rare, ["web"] * 200 + ["rare"] * 30)
+    first = {r["doc_id"]: r["score"] for r in quality.score_quality(alone, labels).collect()}
+    assert told == [(120, [120, 120])] * quality.ROUNDS
+    second = {r["doc_id"]: r["score"] for r in quality.score_quality(both.union(both.limit(1)), labels).collect()}
+    assert told[-1][1] == [told[-1][0]] * 2 and told[-1][0] >= 150
+    assert any(abs(first[k] - second[k]) > 1e-9 for k in first)
+
+
+def test_stored_parabola_touches_the_loss():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(60, 3)), np.arange(60) % 2
+    plain = linear.fit_logistic(x, y)
+    nothing = (np.ones(4), np.zeros(4), np.zeros((4, 4)))
+    assert np.allclose(linear.fit_logistic(x, y, beside=nothing), plain)
+
+
 def test_held_out_fold_is_a_checksum(spark):
     from corpusflow.llm import jobs
 
