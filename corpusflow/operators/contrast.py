@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as T
 from corpusflow.functions.stopwords import ENGLISH_STOP_WORDS
 from corpusflow.operators import weighting as W
+from corpusflow.session import cut_lineage
 
 MEAN_DECIMALS = 9
+RANK_DECIMALS = 6
 # Two similarities closer than this favour neither group.
 SAME_SIMILARITY = 1e-9
 
@@ -43,6 +45,58 @@ def log_likelihood(a: Column, b: Column, all_a: Column, all_b: Column) -> Column
     return 2 * (part(a, all_a) + part(b, all_b))
 
 
+def _share_product(count: Column, total: Column) -> Column:
+    """Cross products of counts and totals compare shares exactly."""
+    return count.cast("decimal(18,0)") * total.cast("decimal(18,0)")
+
+
+def rising_terms(docs: DataFrame, group_col: str, k: int = 10) -> DataFrame:
+    """``(group, year, rank, term, count_year, count_before, log_likelihood)``: the ``k``
+    terms of each group and year that gained most against the year before.
+
+    ``docs`` has ``group_col``, ``year`` and ``text``. Years without words, or after one
+    without, give no rows. Each count is offered to its own year and to the next one, so
+    comparing years takes one aggregate and no join of large tables.
+    """
+    kept = T.remove_stopwords(T.tokenize(F.col("text")), ENGLISH_STOP_WORDS)
+    words = docs.select(group_col, "year", F.explode(kept).alias("term"))
+    counts = cut_lineage(words.groupBy(group_col, "year", "term").agg(F.count(F.lit(1)).alias("n")))
+
+    def beside_year_before(rows: DataFrame, *keys: str) -> DataFrame:
+        none = F.lit(0).cast("long")
+        roles = F.array(
+            F.struct(F.col("year"), F.col("n").alias("now"), none.alias("before")),
+            F.struct((F.col("year") + 1).alias("year"), none.alias("now"), F.col("n").alias("before")),
+        )
+        offered = rows.select(group_col, *keys, F.inline(roles))
+        return offered.groupBy(group_col, "year", *keys).agg(
+            F.sum("now").alias("now"), F.sum("before").alias("before")
+        )
+
+    # One row per group and year.
+    totals = (
+        beside_year_before(counts.groupBy(group_col, "year").agg(F.sum("n").alias("n")))
+        .filter("now > 0 AND before > 0")
+        .withColumnsRenamed({"now": "all_now", "before": "all_before"})
+    )
+    now, before, all_now, all_before = (F.col(c) for c in ("now", "before", "all_now", "all_before"))
+    order = Window.partitionBy(group_col, "year").orderBy(
+        F.desc(F.round("log_likelihood", RANK_DECIMALS)), F.asc("term")
+    )
+    return (
+        beside_year_before(counts, "term")
+        .join(F.broadcast(totals), [group_col, "year"])
+        .filter(_share_product(now, all_before) > _share_product(before, all_now))
+        .withColumn("log_likelihood", log_likelihood(now, before, all_now, all_before))
+        .withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= k)
+        .select(
+            group_col, "year", "rank", "term", now.alias("count_year"), before.alias("count_before"),
+            "log_likelihood",
+        )
+    )
+
+
 def contrast_terms(docs: DataFrame, first: str, second: str, label_col: str = "label") -> DataFrame:
     """``(term, count_first, count_second, log_likelihood, favours)`` of every term.
 
@@ -59,8 +113,8 @@ def contrast_terms(docs: DataFrame, first: str, second: str, label_col: str = "l
     a, b, all_a, all_b = (F.col(c) for c in ("a", "b", "all_a", "all_b"))
 
     def times(count: Column, total: Column) -> Column:
-        # Cross products compare shares exactly; a group without words has none of the term.
-        return count.cast("decimal(18,0)") * F.greatest(total, F.lit(1)).cast("decimal(18,0)")
+        # A group without words has none of the term.
+        return _share_product(count, F.greatest(total, F.lit(1)))
 
     left, right = times(a, all_b), times(b, all_a)
     return counts.crossJoin(F.broadcast(totals)).select(

@@ -203,16 +203,18 @@ def rewrite_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.select(*BLOCK_KEY, text.alias("text"))
 
 
+def cleaned_blocks(docs: DataFrame) -> DataFrame:
+    """``(doc_id, block_no, text)``: the blocks of each document after all cleaning steps."""
+    return rewrite_blocks(join_lines(clean_lines(split_lines(extract_pre_blocks(docs)))))
+
+
 def clean_transcripts(docs: DataFrame) -> DataFrame:
     """The full transcript cleaner: blocks, line rules, rewrites, re-assembly.
 
     ``docs`` holds ``(doc_id, filename, text)``; the result has the same
     columns with the cleaned text, one row per input document.
     """
-    blocks = extract_pre_blocks(docs)
-    lines = clean_lines(split_lines(blocks))
-    cleaned_blocks = rewrite_blocks(join_lines(lines))
-    return assemble_documents(cleaned_blocks, docs)
+    return assemble_documents(cleaned_blocks(docs), docs)
 
 
 def cleaning_report(pairs: DataFrame, before: str = "raw_text", after: str = "text") -> DataFrame:
