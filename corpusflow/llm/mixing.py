@@ -119,7 +119,9 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, with
-    the columns of ``docs``."""
+    the columns of ``docs``, whatever their names. Odd rows are treated as
+    ``mix_plan`` does."""
     targets = source_targets(cycled_weights(source_sizes(document_sizes(docs))))
     copies = F.array_repeat(F.lit(0), F.col("_copies").cast("int"))
-    return with_copies(docs, targets).withColumn("_copy", F.explode(copies)).select(*docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    return with_copies(rows, targets).select("row", F.explode(copies)).select("row.*")

@@ -265,7 +265,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     ``docs`` has ``doc_id`` and ``text``. Bounded numbers of documents of either
     class are read. None if there is no word to tell the classes apart.
     """
-    sample = _labelled_sample(short_batches(docs), labels)
+    sample = _labelled_sample(short_batches(docs).select("doc_id", "text"), labels)
     words = cut_lineage(
         sample.mapInPandas(_sentence_words, "word string, toxic bigint, clean bigint")
         .filter("word != ''")
@@ -314,6 +314,10 @@ def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score ``TOXIC_FROM`` or more."""
+    """``docs`` without the documents that score ``TOXIC_FROM`` or more.
+
+    Repeated rows share their fate, other columns pass through whatever their names, and
+    an empty table gives an empty result.
+    """
     model = fit_toxicity(docs, labels)
     return docs.filter(toxicity_score(model, F.col("text")) < TOXIC_FROM)

@@ -274,6 +274,45 @@ def test_licences_of_official_notices(spark):
     assert found[len(texts)] == []
 
 
+FREE = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+def test_licences_in_everyday_wordings(spark):
+    wordings = {
+        "Licensed under the MIT license (see LICENSE file).": ["MIT"],
+        "This project is licensed under the terms of the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        "Some text. The software is licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "# SPDX-License-Identifier: MIT\nimport x": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\n": ["GPL-2.0"],
+        FREE.format("library", "Lesser", "2.1"): ["LGPL-2.1"],
+        FREE.format("program", "Affero", "3"): ["AGPL-3.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        # Near misses.
+        "This project is not licensed under the MIT license.": [],
+        "We compared it with software licensed under the MIT license.": [],
+        "Licensed under the MIT license until 2019.": [],
+        "SPDX-License-Identifier: MITRE": [],
+        "See the LICENSE file for details.": [],
+    }
+    rows = licences.scan_licences(docs_of(spark, list(wordings))).orderBy("doc_id").collect()
+    assert dict(zip(wordings, (r["licences"] for r in rows))) == wordings
+
+
+def test_columns_may_have_any_name(spark):
+    docs = docs_of(spark, [words(0, 30), words(0, 30), None, ""], ["a", "a", None, "b"])
+    for name in ("_target", "_copies", "_copy", "row", "size", "toxic", "quality", "score"):
+        docs = docs.withColumn(name, F.lit("own"))
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {r["_target"] for r in mixed.collect()} == {"own"}
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    toxicity.fit_toxicity(docs, labels)
+    kept = toxicity.drop_toxic(docs, labels)
+    assert kept.columns == docs.columns and kept.filter("text IS NULL OR text = ''").count() == 2
+    assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
 def test_chats_keep_the_longest_log(spark, monkeypatch):
     monkeypatch.setattr(chat, "BLOCK_TURNS", 2)
     said = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", None), (None, "e")]
