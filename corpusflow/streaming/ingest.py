@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import transcripts as C
 from corpusflow.session import work_dir
 from corpusflow.sources.files import decode_documents, matches_glob
-from corpusflow.sources.tables import TRANSCRIPT_FILES, read_table
+from corpusflow.sources.tables import TRANSCRIPT_FILES, read_table, table_path
 from corpusflow.streaming.corpus_table import CorpusTable
 
 CORPUS_COLUMNS = ["filename", "folder", "file_id", "text", "ingested_at"]
@@ -74,6 +74,18 @@ def run_ingest(
     query.awaitTermination()
 
 
+def ingest_stored(
+    spark: SparkSession, tables_dir: str, table: CorpusTable, checkpoint: str, transform=decoded_batch
+) -> None:
+    """Streams the stored delivery table, which is one file or a folder of files, in
+    about four batches if it has that many files."""
+    path = table_path(tables_dir, TRANSCRIPT_FILES)
+    n_files = len(spark.read.parquet(path).inputFiles())
+    # Spark streams the files of a folder, but a single file only if a pattern names it.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    run_ingest(spark, pattern, table, checkpoint, transform, "*", max(1, n_files // 4))
+
+
 def ingest_transcript_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery table streamed into a latest-version corpus table.
 
@@ -81,9 +93,9 @@ def ingest_transcript_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     restart) and the final table is returned.
     """
     out = work_dir(spark, "ingest-stream")
-    table, glob = CorpusTable(spark, f"{out}/corpus"), f"{TRANSCRIPT_FILES}.parquet"
-    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", file_glob=glob)
-    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", file_glob=glob)
+    table = CorpusTable(spark, f"{out}/corpus")
+    ingest_stored(spark, tables_dir, table, f"{out}/checkpoint")
+    ingest_stored(spark, tables_dir, table, f"{out}/checkpoint")
     return table.read()
 
 

@@ -31,6 +31,19 @@ def test_ingest_survives_restart_and_batch_splits(spark, sf001, duck001):
     assert_matches_sql(corpus.read(), duck001, SI.INGEST_TRANSCRIPT_STREAM_SQL)
 
 
+@pytest.fixture
+def split_table(spark, sf001, tmp_path):
+    """The stored deliveries as a folder of several files."""
+    files = spark.read.parquet(os.path.join(sf001, "transcript_files.parquet"))
+    files.repartition(5).write.parquet(str(tmp_path / "transcript_files.parquet"))
+    return str(tmp_path)
+
+
+def test_a_table_of_several_files_is_ingested(spark, split_table, duck001):
+    table = SI.ingest_transcript_stream(spark, split_table)
+    assert_matches_sql(table, duck001, SI.INGEST_TRANSCRIPT_STREAM_SQL)
+
+
 @pytest.mark.parametrize("scale, con", [("sf001", "duck001"), ("odd", "duck_odd")])
 def test_compacted_table_holds_the_latest_versions(spark, request, scale, con):
     table = SI.compact_corpus_table(spark, request.getfixturevalue(scale))
