@@ -138,8 +138,8 @@ def cleaned_batch(batch: DataFrame) -> DataFrame:
 def stream_clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """US transcripts cleaned as they arrive; the latest cleaned version per name."""
     out = work_dir(spark, "clean-stream")
-    table, glob = CorpusTable(spark, f"{out}/corpus"), f"{TRANSCRIPT_FILES}.parquet"
-    run_ingest(spark, tables_dir, table, f"{out}/checkpoint", cleaned_batch, file_glob=glob)
+    table = CorpusTable(spark, f"{out}/corpus")
+    ingest_stored(spark, tables_dir, table, f"{out}/checkpoint", cleaned_batch)
     return table.read()
 
 

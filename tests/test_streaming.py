@@ -5,7 +5,7 @@ import pytest
 
 from corpusflow.streaming import ingest as SI
 from corpusflow.streaming.corpus_table import CorpusTable
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
 
 
 def test_ingest_survives_restart_and_batch_splits(spark, sf001, duck001):
@@ -44,6 +44,12 @@ def test_a_table_of_several_files_is_ingested(spark, split_table, duck001):
     assert_matches_sql(table, duck001, SI.INGEST_TRANSCRIPT_STREAM_SQL)
 
 
+def test_a_table_of_several_files_is_cleaned_like_a_single_file(spark, split_table, sf001):
+    want = rows_of_spark(SI.stream_clean_transcripts(spark, sf001))
+    assert want
+    assert_same_rows(rows_of_spark(SI.stream_clean_transcripts(spark, split_table)), want)
+
+
 @pytest.mark.parametrize("scale, con", [("sf001", "duck001"), ("odd", "duck_odd")])
 def test_compacted_table_holds_the_latest_versions(spark, request, scale, con):
     table = SI.compact_corpus_table(spark, request.getfixturevalue(scale))
