@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.session import cut_lineage
+from corpusflow.session import cut_lineage, short_batches
 
 DOCUMENTS = "documents"
 LABELS = "labels"
@@ -21,9 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows up to which an id or lookup table may be copied to every executor.
 BROADCAST_ROWS = 500_000
 
-# Documents that a Python worker holds at a time.
-ARROW_ROWS = 1_000
-
 
 def text_or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -45,15 +42,6 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def short_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session set to hand at most ``ARROW_ROWS`` rows at a time to
-    Python workers: whole texts make the default of 10,000 rows a heavy batch."""
-    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= ARROW_ROWS:
-        conf.set(key, ARROW_ROWS)
-    return docs
-
-
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` stored and, if it has at most ``max_rows`` rows, marked for
     broadcast; a larger one joins by shuffle.

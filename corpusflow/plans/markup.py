@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import markup as H
 from corpusflow.plans.common import DECODED_FILES_SQL, decoded_files
+from corpusflow.session import short_batches
 from corpusflow.sources.tables import PAGES, read_table
 
 
 def _rewrite(spark: SparkSession, tables_dir: str, step) -> DataFrame:
-    docs = decoded_files(spark, tables_dir)
+    docs = short_batches(decoded_files(spark, tables_dir))
     return docs.select("doc_id", step(F.col("text")).alias("text"))
 
 
@@ -41,7 +42,7 @@ def normalize_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_pages_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same normalisation over raw web pages."""
-    pages = read_table(spark, tables_dir, PAGES)
+    pages = short_batches(read_table(spark, tables_dir, PAGES))
     return pages.select("page_id", H.normalize_markup_text(F.col("html")).alias("text"))
 
 

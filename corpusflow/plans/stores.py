@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import corpus as P
 from corpusflow.plans import matrix as M
 from corpusflow.plans.common import DECODED_FILES_SQL, listed_files
-from corpusflow.session import work_dir
+from corpusflow.session import short_batches, work_dir
 from corpusflow.sources import stores as ST
 from corpusflow.sources.files import decode_documents
 from corpusflow.sources.tables import BASE_CORPUS, VOCABULARY, read_table
@@ -36,7 +36,7 @@ def decode_documents_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_documents_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed files decoded as UTF-8 with LF line ends; only bad bytes dropped."""
-    return decode_documents(listed_files(spark, tables_dir), "ignore").select(
+    return decode_documents(short_batches(listed_files(spark, tables_dir)), "ignore").select(
         "file_id", "folder", "filename", "text"
     )
 
