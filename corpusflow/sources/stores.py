@@ -7,6 +7,9 @@ DataFrame, so stages hand data to each other through shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, LongType, StringType
@@ -38,6 +41,9 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Files whose text a task holds at a time.
+FILES_HELD = 100
+
 
 def _options(io, options):
     for key, value in options.items():
@@ -62,6 +68,18 @@ def write_text_folder(docs: DataFrame, path: str, name_col: str = "filename",
     docs.select(name_col, text_col).foreachPartition(write_partition)
 
 
+def with_texts(names: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
+    """The files in ``path`` that batches of ``filename`` name, with their text."""
+    for batch in names:
+        for start in range(0, len(batch), FILES_HELD):
+            part = batch.iloc[start : start + FILES_HELD]
+            texts = [
+                storage.read_file(f"{path}/{name}").to_pybytes().decode("utf-8")
+                for name in part["filename"]
+            ]
+            yield part.assign(text=texts)
+
+
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """``(filename, text)`` for every file directly in ``path``, byte-exact.
 
@@ -75,15 +93,9 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     listing = spark.createDataFrame([(n,) for n in names], "filename string")
     n_parts = max(1, min(len(names) // 256 + 1, spark.sparkContext.defaultParallelism * 4))
 
-    def read(batches):
-        for batch in batches:
-            texts = [
-                storage.read_file(f"{path}/{name}").to_pybytes().decode("utf-8")
-                for name in batch["filename"]
-            ]
-            yield batch.assign(text=texts)
-
-    return listing.repartition(n_parts).mapInPandas(read, "filename string, text string")
+    return listing.repartition(n_parts).mapInPandas(
+        lambda batches: with_texts(batches, path), "filename string, text string"
+    )
 
 
 def write_metadata_csv(docs: DataFrame, path: str) -> None:

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pandas as pd
+
 from corpusflow.plans.common import decoded_files
 from corpusflow.sources import files, stores
 
@@ -23,3 +25,13 @@ def test_folder_scan_lists_written_files_not_recursively(spark, sf001):
     assert "inner.txt" not in got
     back = {r[0]: r[1] for r in stores.read_text_folder(spark, target).collect()}
     assert back == written
+
+
+def test_readers_hold_the_text_of_few_files(tmp_path):
+    names = [f"{i}.txt" for i in range(2 * stores.FILES_HELD + 5)]
+    for name in names:
+        (tmp_path / name).write_text(f"text of {name}")  # made up for the test
+    parts = list(stores.with_texts(iter([pd.DataFrame({"filename": names})]), str(tmp_path)))
+    assert max(map(len, parts)) <= stores.FILES_HELD
+    back = pd.concat(parts)
+    assert list(zip(back["filename"], back["text"])) == [(n, f"text of {n}") for n in names]
