@@ -2,19 +2,111 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from operator import add
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.operators.clustering import to_ml_vectors
 from corpusflow.operators.evaluation import confusion_scores
 from corpusflow.session import cut_lineage
 
 FOLDS = 5
 
+# A fit ends once no slope of its loss is steeper than this.
+STEEPEST = 1e-6
+MOST_STEPS = 100
+
+
+def _margins(weights: np.ndarray, row: np.ndarray, index: np.ndarray, value: np.ndarray, n: int):
+    """Products of ``n`` sparse rows with ``weights``, whose last one is the intercept."""
+    return np.bincount(row, value * weights[index], n) + weights[-1]
+
+
+def _block(rows: Iterator) -> Iterator[tuple]:
+    """The rows of a partition as arrays."""
+    rows = list(rows)
+    if rows:
+        row = np.repeat(np.arange(len(rows)), [len(r["indices"]) for r in rows])
+        index, value = (np.concatenate([r[c] for r in rows]) for c in ("indices", "values"))
+        fold, target = (np.array([r[c] for r in rows]) for c in ("fold", "target"))
+        yield fold, target, row, index.astype(np.int64), value.astype(float)
+
+
+def _fit_without_folds(blocks: RDD, folds: list[int], size: int) -> np.ndarray:
+    """For each of ``folds`` the weights of a logistic regression on the rows of all others.
+
+    Newton steps, each solved by conjugate gradients, for all folds at a time: a pass over
+    the rows serves every one of them. Only sums as long as the weights leave a task.
+    """
+    context = blocks.context
+    penalty = np.append(np.ones(size), 0.0)
+
+    def summed(weights: np.ndarray, along: np.ndarray | None = None) -> np.ndarray:
+        """Slope, curvature of each weight and loss of every fit or, if given a direction
+        ``along``, the change of the slope in it."""
+        sent = context.broadcast((weights, along))
+
+        def of_block(block: tuple) -> np.ndarray:
+            (fold, target, row, index, value), (weights, along) = block, sent.value
+            found = []
+            for i, left_out in enumerate(folds):
+                used = fold != left_out
+                margin = _margins(weights[i], row, index, value, len(fold))
+                p = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+                bend = used * p * (1 - p)
+
+                def back(x: np.ndarray, value: np.ndarray) -> np.ndarray:
+                    return np.append(np.bincount(index, value * x[row], size), x.sum())
+
+                if along is not None:
+                    found.append(back(bend * _margins(along[i], row, index, value, len(fold)), value))
+                else:
+                    loss = (used * (np.logaddexp(0, margin) - target * margin)).sum()
+                    slope = back(used * (p - target), value)
+                    found.append(np.concatenate([slope, back(bend, value**2), [loss]]))
+            return np.array(found)
+
+        total = blocks.map(of_block).treeReduce(add)
+        sent.destroy()
+        return total
+
+    def state(weights: np.ndarray):
+        slope, curve, loss = np.split(summed(weights), [size + 1, 2 * size + 2], axis=1)
+        loss = loss[:, 0] + (penalty * weights**2).sum(axis=1) / 2
+        return slope + penalty * weights, curve + penalty + 1e-12, loss
+
+    def dot(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return (x * y).sum(axis=1, keepdims=True)
+
+    weights = np.zeros((len(folds), size + 1))
+    slope, curve, loss = state(weights)
+    for _ in range(MOST_STEPS):
+        steep = np.abs(slope).max(axis=1, keepdims=True)
+        if steep.max() <= STEEPEST:
+            return weights
+        step, rest = np.zeros_like(weights), -slope * (steep > STEEPEST)
+        enough = dot(rest, rest) * np.minimum(0.01, steep) ** 2
+        along = rest / curve
+        while (open_fits := dot(rest, rest) > enough).any():
+            change = summed(weights, along) + penalty * along
+            before = dot(rest, rest / curve)
+            length = np.where(open_fits, before / np.where(open_fits, dot(along, change), 1), 0)
+            step, rest = step + length * along, rest - length * change
+            along = rest / curve + dot(rest, rest / curve) / np.where(before > 0, before, 1) * along
+        share = np.ones((len(folds), 1))
+        while True:
+            slope, curve, reached = state(weights + share * step)
+            worse = reached > loss + 1e-9 * np.abs(loss)
+            if not worse.any():
+                break
+            share[worse] /= 2
+        weights, loss = weights + share * step, reached
+    raise RuntimeError(f"the label models did not converge in {MOST_STEPS} steps")
+
 
 def cross_validate(
     vectors: DataFrame, labels: DataFrame, pair: tuple[str, str], folds: int = FOLDS
@@ -30,39 +122,48 @@ def cross_validate(
     first, second = pair
     known = labels.filter(F.col("label").isin(first, second)).select("doc_id", "label")
     rows = cut_lineage(
-        to_ml_vectors(vectors.join(known, "doc_id")).select(
+        vectors.join(known, "doc_id").select(
             "doc_id",
             F.pmod("doc_id", F.lit(folds)).cast("int").alias("fold"),
             "label",
             (F.col("label") == second).cast("double").alias("target"),
-            "features",
+            "size",
+            "indices",
+            "values",
         )
     )
     sizes = {
-        r["fold"]: (r["n"], r["n_second"])
+        r["fold"]: (r["n"], r["n_second"], r["size"])
         for r in rows.groupBy("fold")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("n_second"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("n_second"), F.max("size").alias("size"))
         .collect()
     }
-
-    def judged(fold: int) -> DataFrame:
-        own = rows.filter(F.col("fold") == fold)
+    # What is certain without a fit: null if there is no other document.
+    certain, fitted = {}, []
+    for fold in sorted(sizes):
         n, n_second = (sum(s[i] for f, s in sizes.items() if f != fold) for i in (0, 1))
-        if n == 0:
-            return own.withColumn("p_second", F.lit(None).cast("double"))
-        if n_second in (0, n):
-            return own.withColumn("p_second", F.lit(float(n_second > 0)))
-        # The library minimises the mean loss, so the penalty is divided alike.
-        model = LogisticRegression(
-            labelCol="target", regParam=1 / n, standardization=False, tol=1e-10, maxIter=1000
-        ).fit(rows.filter(F.col("fold") != fold))
-        return model.transform(own).withColumn("p_second", vector_to_array("probability")[1])
-
-    columns = ["doc_id", "fold", "label", "p_second"]
-    if not sizes:
-        found = rows.withColumn("p_second", F.lit(None).cast("double")).select(*columns)
-    else:
-        found = reduce(DataFrame.unionAll, [judged(f).select(*columns) for f in sorted(sizes)])
+        if 0 < n_second < n:
+            fitted.append(fold)
+        else:
+            certain[fold] = float(n_second > 0) if n else None
+    models = {}
+    if fitted:
+        blocks = rows.select("fold", "target", "indices", "values").rdd.mapPartitions(_block).persist()
+        size = max(s[2] for s in sizes.values())
+        models = dict(zip(fitted, _fit_without_folds(blocks, fitted, size)))
+        blocks.unpersist()
+    sent = rows.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf("double")
+    def judged(fold: pd.Series, indices: pd.Series, values: pd.Series) -> pd.Series:
+        pairs = zip(fold, indices, values)
+        margins = [v @ sent.value[f][i] + sent.value[f][-1] if f in sent.value else 0.0 for f, i, v in pairs]
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins, float), -500, 500))))
+
+    p_second = judged("fold", "indices", "values")
+    for fold, p in certain.items():
+        p_second = F.when(F.col("fold") == fold, F.lit(p).cast("double")).otherwise(p_second)
+    found = rows.select("doc_id", "fold", "label", p_second.alias("p_second"))
     guess = F.when(F.col("p_second") > 0.5, second).when(F.col("p_second").isNotNull(), first)
     return found.withColumn("predicted", guess)
 

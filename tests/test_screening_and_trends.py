@@ -199,3 +199,28 @@ def test_label_checks_without_enough_labels(spark):
     assert judged([(0, "US"), (5, "UK"), (3, None)]) == ([(0, None, None), (5, None, None)], (0, 0, 0, 0))
     assert judged([(0, "US"), (1, "UK")]) == ([(0, 0.0, "UK"), (1, 1.0, "US")], (0, 1, 1, 0))
     assert judged([(0, "us")])[0] == []
+
+
+def test_few_passes_fit_rare_terms(spark):
+    """Random rows, made up for the test: most terms are in a document or two."""
+    rng = np.random.default_rng(4)
+    x = np.zeros((200, 400))
+    for row in x:
+        row[rng.integers(0, 400, 4)] = 4 * rng.random(4)
+        row[:3] = 5 * rng.random(3)
+    y = x[:, 0] + rng.random(200) > 3
+    rows = [(i, "US" if y[i] else "UK", 400, np.flatnonzero(r).tolist(), r[r > 0].tolist()) for i, r in enumerate(x)]
+    table = spark.createDataFrame(rows, "doc_id long, label string, size int, indices array<int>, values array<double>")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("fit", "label models")
+    found = classification.cross_validate(table.drop("label"), table.select("doc_id", "label"), ("UK", "US")).collect()
+    passes = len(jobs.getJobIdsForGroup("fit"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for fold in range(5):
+        used = np.arange(200) % 5 != fold
+        w = plain_logistic(x[used], y[used].astype(float))
+        for r in found:
+            if r["fold"] == fold:
+                p = 1 / (1 + np.exp(-x[r["doc_id"]] @ w[:-1] - w[-1]))
+                assert r["p_second"] == pytest.approx(p, rel=1e-4)
+    assert passes < 250
