@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than chance, per language.
 
-Each task indexes the words of its documents. Phrases then grow by one word at a
-time: every shard extends those that are frequent over all shards, and the counts of
-the longer ones are summed across shards. A phrase can only be frequent if the
-phrases it begins and ends with are, so only those travel.
+Each task numbers the words of its documents and keeps its texts as shards of such
+numbers. Phrases then grow by one word at a time: two frequent phrases that begin at
+neighbouring places make a longer one, whose counts are summed across shards. A phrase
+can only be frequent if the phrases it begins and ends with are, so only those travel.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.common import short_batches, text_or_empty
-from corpusflow.llm.word_index import DEPTH, WordIndex
-from corpusflow.operators.corpus import assign_row_index
 from corpusflow.session import cut_lineage, work_dir
 from corpusflow.sources import storage
 
@@ -28,12 +26,15 @@ MAX_WORDS = 5
 TOP = 2_000
 NO_LANGUAGE = "und"
 
-# Words after which a task begins another shard; they bound the memory of an index.
+# Words after which a task begins another shard; they bound the memory of a task.
 SHARD_WORDS = 2_000_000
 
 # Parts in which the phrases of one language are ranked before their best are merged.
 RANKING_PARTS = 64
 
+# Parts in which the frequent words of all languages are numbered.
+NUMBERING_PARTS = 4_096
+
 # A phrase is known by the numbers of its words, four bytes each.
 _ID_BYTES = 4
 
@@ -42,6 +43,36 @@ _BREAK = b"\xff"
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
 
 
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, whose numbers fit 32 bits, in little space.
+
+    The four bytes of the numbers lie apart, since the upper ones are mostly alike.
+    """
+    numbers = np.stack(columns).astype("<u4")
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 4).transpose(0, 2, 1)
+    size = np.array(numbers.shape, "<i8").tobytes()
+    return size + pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+
+
+def _unpacked(content: bytes | pa.Buffer) -> np.ndarray:
+    """The columns that ``_packed`` was given, as rows of one array."""
+    content = memoryview(content)
+    n_columns, length = np.frombuffer(content[:16], "<i8").tolist()
+    planes = pa.Codec("zstd").decompress(content[16:], 4 * n_columns * length, asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(n_columns, 4, length).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view("<u4").reshape(n_columns, length).astype(np.int64)
+
+
+def _packed_pairs(pairs: np.ndarray, values: np.ndarray) -> bytes:
+    """Ascending ``pairs`` with a value each. A pair holds two numbers of 32 bits."""
+    return _packed(np.diff(pairs >> 32, prepend=0), pairs & 0xFFFFFFFF, values)
+
+
+def _unpacked_pairs(content: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    steps, last, values = _unpacked(content)
+    return np.cumsum(steps) << 32 | last, values
+
+
 class _Numbers(dict):
     """Numbers of one language's words, given out from a list that all languages share."""
 
@@ -55,18 +86,18 @@ class _Numbers(dict):
         return len(self._names)
 
 
-def _indexer(folder: str, shard_words: int):
-    """Indexes the documents of a task in shards and yields the words of each."""
+def _sharder(folder: str, shard_words: int):
+    """Stores the documents of a task in shards and yields the words of each."""
     names = ["shard", "lang", "word", "number", "found"]
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard, made = TaskContext.get().taskAttemptId() << 20, 0
         text, words, numbers = array("i", [0]), [], {}
 
         def finished() -> pa.RecordBatch:
             sequence = np.frombuffer(text, np.int32)
             shard = first_shard + made
-            storage.write_file(f"{folder}/{shard}", WordIndex.packed(sequence))
+            storage.write_file(f"{folder}/{shard}", _packed(sequence))
             counts = np.bincount(sequence, minlength=len(words) + 1)[1:]
             languages, spellings = zip(*words) if words else ((), ())
             columns = [
@@ -92,43 +123,124 @@ def _indexer(folder: str, shard_words: int):
         if words:
             yield finished()
 
-    return index
+    return shards
+
+
+def _neighbours(phrase_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a phrase begins and another one at the next place, and these pairs."""
+    begins = phrase_at > 0
+    places = np.flatnonzero(begins[:-1] & begins[1:])
+    return places, phrase_at[places] << 32 | phrase_at[places + 1]
 
 
-def _extender(folder: str):
-    """Extends the frequent phrases of a shard by one word.
+def _pair_counter(folder: str, n_parts: int, length: int):
+    """Counts the pairs of neighbouring frequent phrases of ``length`` words in a shard.
 
-    The first groups hold the shard's frequent words with their numbers there, which are
-    kept in a file beside its index; later ones hold the phrases to extend.
+    The group holds those phrases: single words with their numbers in the shard, longer
+    ones as pairs of shorter ones. They are kept in a file beside the shard's text, since
+    later steps find their phrases through them. Pairs are dealt to ``n_parts`` parts.
     """
 
-    def extend(group: pa.Table) -> pa.Table:
+    def count(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        ids = np.frombuffer(b"".join(group["phrase"].to_pylist()), ">u4")
-        phrases = ids.reshape(len(group), -1)
-        if "number" in group.column_names:
-            known = np.stack([ids, group["number"].to_numpy()]).astype(np.int64)
-            known = known[:, np.argsort(known[0])]
-            storage.write_file(f"{folder}/{shard}-words", known.tobytes())
+        if length == 1:
+            known = _packed(group["number"].to_numpy(), group["id"].to_numpy())
         else:
-            known = np.frombuffer(storage.read_file(f"{folder}/{shard}-words"), np.int64)
-            known = known.reshape(2, -1)
-        local = known[1][np.searchsorted(known[0], phrases)]
-        found = WordIndex.unpacked(storage.read_file(f"{folder}/{shard}")).extended(local)
-        id_of = np.zeros(known[1].max() + 1, ">u4")
-        id_of[known[1]] = known[0]
-        words = np.column_stack([id_of[found.word], phrases[found.phrase]]).astype(">u4")
-        offsets = pa.array(np.arange(len(words) + 1) * words.shape[1] * _ID_BYTES, pa.int32())
-        buffers = [None, offsets.buffers()[1], pa.py_buffer(words.tobytes())]
+            lists = [_unpacked_pairs(x) for x in group["pairs"].to_pylist()]
+            pairs, ids = (np.concatenate(x) for x in zip(*lists))
+            order = np.argsort(pairs)
+            known = _packed_pairs(pairs[order], ids[order])
+        storage.write_file(f"{folder}/{shard}-{length}", known)
+
+        text = _unpacked(storage.read_file(f"{folder}/{shard}"))[0]
+        numbers, ids = _unpacked(storage.read_file(f"{folder}/{shard}-1"))
+        id_of = np.zeros(text.max() + 1, np.int64)
+        id_of[numbers] = ids
+        phrase_at = id_of[text]
+        for size in range(2, length + 1):
+            pairs, ids = _unpacked_pairs(storage.read_file(f"{folder}/{shard}-{size}"))
+            places, found = _neighbours(phrase_at)
+            slot = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
+            same = pairs[slot] == found
+            phrase_at = np.zeros(len(text), np.int64)
+            phrase_at[places[same]] = ids[slot[same]]
+
+        pairs, counts = np.unique(_neighbours(phrase_at)[1], return_counts=True)
+        mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+        part = (mixed % np.uint64(n_parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        chosen = np.split(order, starts[1:]) if len(parts) else []
+        return pa.table(
+            {
+                "part": pa.array(parts, pa.int64()),
+                "shard": pa.array(np.full(len(parts), shard), pa.int64()),
+                "pairs": pa.array([_packed_pairs(pairs[x], counts[x]) for x in chosen], pa.binary()),
+            }
+        )
+
+    return count
+
+
+_FREQUENT = "shard long, pairs binary, first long, last long, id long, total long"
+
+
+def _pair_adder(n_parts: int, min_count: int):
+    """Adds up one part of the pairs of all shards and numbers the frequent ones.
+
+    Returns them as rows ``(first, last, id, total)`` and, for every shard that has any,
+    its own as a row ``(shard, pairs)``.
+    """
+
+    def add(group: pa.Table) -> pa.Table:
+        lists = [_unpacked_pairs(x) for x in group["pairs"].to_pylist()]
+        pairs, counts = (np.concatenate(x) for x in zip(*lists))
+        different, which = np.unique(pairs, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)
+        frequent = totals >= min_count
+        ids = np.cumsum(frequent) * n_parts + group["part"][0].as_py()
+        shards, own, start = [], [], 0
+        for shard, (pairs, _) in zip(group["shard"].to_pylist(), lists):
+            at = which[start : start + len(pairs)]
+            start += len(pairs)
+            at = at[frequent[at]]
+            if len(at):
+                shards.append(shard)
+                own.append(_packed_pairs(different[at], ids[at]))
+        found = different[frequent]
+        columns = [found >> 32, found & 0xFFFFFFFF, ids[frequent], totals[frequent]]
+        none = [None] * len(shards)
         return pa.table(
             {
-                "phrase": pa.Array.from_buffers(pa.binary(), len(words), buffers),
-                "shard": np.full(len(words), shard),
-                "found": found.count,
+                "shard": pa.array(shards + [None] * len(found), pa.int64()),
+                "pairs": pa.array(own + [None] * len(found), pa.binary()),
+                **{
+                    name: pa.array(none + column.tolist(), pa.int64())
+                    for name, column in zip(("first", "last", "id", "total"), columns)
+                },
             }
         )
 
-    return extend
+    return add
+
+
+def _as_phrase(word_id: str) -> Column:
+    return F.unhex(F.lpad(F.hex(word_id), 2 * _ID_BYTES, "0"))
+
+
+def _frequent_words(shard_words_table: DataFrame, min_count: int) -> DataFrame:
+    """Rows of words found ``min_count`` times or more in their language, with that
+    ``total`` and an ``id`` of 32 bits."""
+    part = F.pmod(F.xxhash64("lang", "word"), F.lit(NUMBERING_PARTS))
+    place = F.dense_rank().over(Window.partitionBy("part").orderBy("lang", "word"))
+    return (
+        shard_words_table.withColumn("part", part)
+        .repartition("part")
+        .withColumn("total", F.sum("found").over(Window.partitionBy("part", "lang", "word")))
+        .filter(F.col("total") >= min_count)
+        .withColumn("id", place.cast("long") * NUMBERING_PARTS + F.col("part"))
+        .drop("part", "found")
+    )
 
 
 def _words_in(phrase: Column) -> Column:
@@ -154,50 +266,66 @@ def frequent_phrases(
     Returns ``words (lang, word, phrase, n)``, where ``n`` counts all words of the
     language, and ``phrases (phrase, total)`` of 1 to ``max_words`` words.
     """
-    if not 1 <= max_words <= DEPTH:
-        raise ValueError(f"max_words must lie between 1 and {DEPTH}")
+    if max_words < 1:
+        raise ValueError("max_words must be at least 1")
     spark = docs.sparkSession
     folder = work_dir(spark, "phrases")
-    storage.make_folder(f"{folder}/indexes")
+    texts = f"{folder}/texts"
+    storage.make_folder(texts)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     read = docs.select(
         F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"),
         text_or_empty(F.col(text_col)).alias("text"),
     )
-    short_batches(read).mapInArrow(
-        _indexer(f"{folder}/indexes", shard_words),
+    sharded = short_batches(read).mapInArrow(
+        _sharder(texts, shard_words),
         "shard bigint, lang string, word string, number bigint, found bigint",
-    ).write.parquet(f"{folder}/shard-words")
-    shard_words_table = spark.read.parquet(f"{folder}/shard-words")
+    )
+    shard_words_table = stored(sharded, "shard-words")
     n_shards = max(1, shard_words_table.select("shard").distinct().count())
 
     sizes = shard_words_table.groupBy("lang").agg(F.sum("found").alias("n"))
-    totals = shard_words_table.groupBy("lang", "word").agg(F.sum("found").alias("total"))
-    numbered = assign_row_index(
-        totals.filter(F.col("total") >= min_count), ["lang", "word"], name="id"
+    frequent = stored(_frequent_words(shard_words_table, min_count), "frequent-words")
+    words = cut_lineage(
+        frequent.groupBy("lang", "word", "id")
+        .agg(F.max("total").alias("total"))
+        .join(sizes, "lang")
+        .withColumn("phrase", _as_phrase("id"))
     )
-    phrase = F.unhex(F.lpad(F.hex("id"), 2 * _ID_BYTES, "0"))
-    words = cut_lineage(numbered.join(sizes, "lang").withColumn("phrase", phrase).drop("id"))
-
-    # Frequent words are the phrases that the first step extends.
-    phrases = shard_words_table.join(words, ["lang", "word"]).select("shard", "phrase", "number")
-    found = words.select("phrase", "total")
-    for length in range(2, max_words + 1):
-        longer = (
-            phrases.repartition(n_shards, "shard")
+
+    known = frequent.select("shard", "number", "id")
+    longest = words.select("id", "phrase", "total")
+    found = longest
+    for length in range(1, max_words):
+        counted = (
+            known.repartition(n_shards, "shard")
             .groupBy("shard")
-            .applyInArrow(
-                _extender(f"{folder}/indexes"), "phrase binary, shard bigint, found bigint"
-            )
+            .applyInArrow(_pair_counter(texts, n_shards, length), "part long, shard long, pairs binary")
+        )
+        added = (
+            counted.repartition(n_shards, "part")
+            .groupBy("part")
+            .applyInArrow(_pair_adder(n_shards, min_count), _FREQUENT)
+        )
+        pairs = stored(added, f"length-{length + 1}")
+        known = pairs.filter(F.col("shard").isNotNull()).select("shard", "pairs")
+        # The words of the first phrase and the last word of the second one.
+        firsts = longest.select(F.col("id").alias("first"), F.col("phrase").alias("_first"))
+        lasts = longest.select(
+            F.col("id").alias("last"), _part(F.col("phrase"), length - 1, 1).alias("_last")
+        )
+        longest = cut_lineage(
+            pairs.filter(F.col("shard").isNull())
+            .join(firsts, "first")
+            .join(lasts, "last")
+            .select("id", F.concat("_first", "_last").alias("phrase"), "total")
         )
-        total = F.sum("found").over(Window.partitionBy("phrase"))
-        path = f"{folder}/length-{length}"
-        longer.withColumn("total", total).filter(F.col("total") >= min_count).select(
-            "phrase", "shard", "total"
-        ).write.parquet(path)
-        kept = spark.read.parquet(path)
-        phrases = kept.select("shard", "phrase")
-        found = found.unionByName(kept.groupBy("phrase").agg(F.max("total").alias("total")))
-    return words.select("lang", "word", "phrase", "n"), found
+        found = found.unionByName(longest)
+    return words.select("lang", "word", "phrase", "n"), found.select("phrase", "total")
 
 
 def _with_weakest_cut(phrases: DataFrame, words: DataFrame) -> DataFrame:

@@ -88,3 +88,22 @@ def test_odd_texts(spark):
     assert phrases.mine_phrases(docs.filter("false")).isEmpty()
     extended = phrases.mine_phrases(docs, min_count=2).filter("phrase = 'new york'").first()
     assert (extended["before"], extended["after"]) == (None, 4)
+
+
+def test_numbers_survive_packing():
+    pairs = np.array([1 << 32 | 7, 1 << 32 | 0xFFFFFFFF, 0x7FFFFFFF << 32 | 1])
+    found, values = phrases._unpacked_pairs(phrases._packed_pairs(pairs, np.array([1, 300, 1 << 31])))
+    assert found.tolist() == pairs.tolist() and values.tolist() == [1, 300, 1 << 31]
+    assert [len(x) for x in phrases._unpacked_pairs(phrases._packed_pairs(pairs[:0], pairs[:0]))] == [0, 0]
+
+
+def test_counting_stores_less_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "work_dir", lambda *_: str(tmp_path))
+    # Random words, made up for the test.
+    words = np.random.default_rng(3).integers(10**6, 10**6 + 3_000, (200, 2_000)).astype(str)
+    texts = [(" ".join(row), "en") for row in words]
+    docs = spark.createDataFrame(texts, "text string, lang string").coalesce(1)
+    _, found = phrases.frequent_phrases(docs, min_count=100)
+    assert not found.isEmpty()
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file())
+    assert 3 * stored < sum(len(text) for text, _ in texts)
